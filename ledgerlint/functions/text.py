@@ -57,6 +57,16 @@ def search(c: str | Column, pattern: str) -> Column:
     return F.coalesce(col(c).rlike(rx(pattern)), F.lit(False))
 
 
+def search_having(c: str | Column, needles: list[str], pattern: str) -> Column:
+    """``search`` guarded by a cheap literal test: the regex runs only where one of
+    ``needles`` (substrings every match must contain) occurs."""
+    c = col(c)
+    has = F.lit(False)
+    for n in needles:
+        has = has | c.contains(n)
+    return F.coalesce(has & c.rlike(rx(pattern)), F.lit(False))
+
+
 def strip_comments(code: str | Column) -> Column:
     """Comment-free copy of a text with every LF kept.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import count_char, search, strip, strip_comments
+from ..functions.text import count_char, search_having, strip, strip_comments
 
 # Line classes of the two line-regex rule sets (searched on raw lines).
 CALL_WITH_VALUE = r"\.call\s*\{[^}]*value[^}]*\}\s*\("
@@ -21,6 +21,11 @@ UPDATE_V2_EXCLUDE = r"\b(require|bool|address|return|emit|if)\b"
 FALLBACK_HEAD = r"(receive|fallback)\s*\(\s*\)\s*external"
 FALLBACK_LOGIC_V1 = r"\b(if|for|while|call|transfer|balances|mapping)\b"
 FALLBACK_LOGIC_V2 = r"\b(if|for|while|call|transfer|balances)\b"
+# Literal words each pattern above needs (cheap prefilters before the regex).
+EXCLUDE_WORDS_V1 = ["require", "bool", "address", "return", "emit"]
+EXCLUDE_WORDS_V2 = EXCLUDE_WORDS_V1 + ["if"]
+LOGIC_WORDS_V1 = ["if", "for", "while", "call", "transfer", "balances", "mapping"]
+LOGIC_WORDS_V2 = ["if", "for", "while", "call", "transfer", "balances"]
 
 
 def texts(accepted: DataFrame) -> DataFrame:
@@ -53,16 +58,16 @@ def classify(lines: DataFrame) -> DataFrame:
     return lines.select(
         "contract_id", "line_no", "raw", "clean",
         strip(raw).alias("snippet"),
-        search(raw, CALL_WITH_VALUE).alias("call_with_value"),
-        search(raw, SEND_TRANSFER).alias("send_transfer"),
-        search(raw, LOOP_START).alias("loop_start"),
-        search(raw, DELEGATECALL).alias("delegatecall"),
+        search_having(raw, [".call"], CALL_WITH_VALUE).alias("call_with_value"),
+        search_having(raw, [".send", ".transfer"], SEND_TRANSFER).alias("send_transfer"),
+        search_having(raw, ["for", "while"], LOOP_START).alias("loop_start"),
+        search_having(raw, [".delegatecall"], DELEGATECALL).alias("delegatecall"),
         (count_char(raw, "{") - count_char(raw, "}")).alias("brace_delta"),
-        (search(raw, UPDATE_V1) & ~search(raw, UPDATE_V1_EXCLUDE)).alias("update_v1"),
-        (search(raw, UPDATE_V2) & ~search(raw, UPDATE_V2_EXCLUDE)).alias("update_v2"),
+        (search_having(raw, ["="], UPDATE_V1) & ~search_having(raw, EXCLUDE_WORDS_V1, UPDATE_V1_EXCLUDE)).alias("update_v1"),
+        (search_having(raw, ["="], UPDATE_V2) & ~search_having(raw, EXCLUDE_WORDS_V2, UPDATE_V2_EXCLUDE)).alias("update_v2"),
         raw.contains("ReentrancyGuard").alias("has_rg"),
         raw.contains("nonReentrant").alias("has_nr"),
-        search(raw, FALLBACK_HEAD).alias("fallback_head"),
-        search(raw, FALLBACK_LOGIC_V1).alias("logic_v1"),
-        search(raw, FALLBACK_LOGIC_V2).alias("logic_v2"),
+        search_having(raw, ["receive", "fallback"], FALLBACK_HEAD).alias("fallback_head"),
+        search_having(raw, LOGIC_WORDS_V1, FALLBACK_LOGIC_V1).alias("logic_v1"),
+        search_having(raw, LOGIC_WORDS_V2, FALLBACK_LOGIC_V2).alias("logic_v2"),
     )

@@ -30,7 +30,7 @@ def sample_corpus(demo_samples: DataFrame, audit_patterns: DataFrame, severity_w
         F.col("sample_name").alias("path"), "code",
         F.lit(None).cast("timestamp_ntz").alias("submitted_at"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
-    return Corpus(src, audit_patterns, severity_weights, audit_keywords, materialize=False)
+    return Corpus(src, audit_patterns, severity_weights, audit_keywords)
 
 
 def sample_results(demo_samples: DataFrame, audit_patterns: DataFrame, severity_weights: DataFrame,
