@@ -62,7 +62,7 @@ class AccessAudit:
         desc = F.when(F.col("detail") != "", F.concat(F.col("description"), F.lit(" — "), F.col("detail"))).otherwise(
             F.col("description")
         )
-        return f.withColumn("description", desc)
+        return c.keep(f.withColumn("description", desc))
 
     def rule(self, *pattern_ids: str) -> DataFrame:
         return self.findings.where(F.col("pattern_id").isin(*pattern_ids)).select(*FINDING_COLUMNS)

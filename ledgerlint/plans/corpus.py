@@ -112,7 +112,7 @@ class Corpus:
     def line_layer(self) -> DataFrame:
         """Line-layer findings of both engines with catalog severity."""
         f = line_rules.findings(self.line_windowed)
-        return catalog.with_catalog(f, self.patterns)
+        return self.keep(catalog.with_catalog(f, self.patterns))
 
     @cached_property
     def guards(self) -> DataFrame:

@@ -90,7 +90,7 @@ class DualAudit:
             F.lit("solc").alias("source"), "message", F.lit(SOURCE_RANK["solc"]).alias("src_rank"),
             F.col("check_no").alias("rule_no"), F.col("check_no").alias("o1"), F.lit(0).alias("o2"), F.lit(0).alias("o3"),
         )
-        return merged.unionByName(issues)
+        return self.corpus.keep(merged.unionByName(issues))
 
     def audit(self) -> DataFrame:
         return self.findings.select(*AUDIT_COLUMNS)

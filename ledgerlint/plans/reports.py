@@ -42,7 +42,7 @@ class Audits:
             "contract_id", F.lit("access").alias("engine"), "pattern_id", "severity", "line", "snippet",
             F.lit("auditor").alias("source"), F.lit("").alias("message"), F.lit(0).alias("src_rank"), "rule_no",
         )
-        return ln.unionByName(du).unionByName(ac)
+        return self.corpus.keep(ln.unionByName(du).unionByName(ac))
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -50,7 +50,7 @@ class Audits:
         ls = line_audit.scores(self.corpus).select("contract_id", F.lit("line").alias("engine"), "score", F.col("risk_label").alias("label"))
         ds = self.dual.scores.select("contract_id", F.lit("dual").alias("engine"), "score", F.col("risk_label").alias("label"))
         acs = self.access.scores.select("contract_id", F.lit("access").alias("engine"), "score", F.col("protection_label").alias("label"))
-        return ls.unionByName(ds).unionByName(acs)
+        return self.corpus.keep(ls.unionByName(ds).unionByName(acs))
 
     def severity_summary(self) -> DataFrame:
         c = self.corpus
