@@ -178,6 +178,23 @@ def _finding(pattern_id: str, line, detail, sub):
     )
 
 
+def line_flags(clean: str = "clean", snippet: str = "snippet") -> list:
+    """Per-line access flags, computed once in the corpus line table.
+
+    tx_origin: the comment-free line uses tx.origin; hex_auth: it holds a
+    long hex literal and its (120-character) snippet is a require/if check
+    against one; names_base: it names Ownable or AccessControl.
+    """
+    c = F.col
+    return [
+        F.coalesce(c(clean).contains("tx.origin") & search(clean, TX_ORIGIN), F.lit(False)).alias("tx_origin"),
+        F.coalesce(
+            c(clean).contains("0x") & search(clean, HEX_ADDRESS) & search(snippet120(snippet), HEX_AUTH), F.lit(False)
+        ).alias("hex_auth"),
+        (c(clean).contains("Ownable") | c(clean).contains("AccessControl")).alias("names_base"),
+    ]
+
+
 def _explode(df: DataFrame, hits) -> DataFrame:
     x = df.select("contract_id", F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h"))
     return x.select("contract_id", "h.*")
@@ -193,21 +210,19 @@ def findings(
 ) -> DataFrame:
     """Access findings before de-duplication: contract_id, pattern_id, line, detail, rule_no, sub.
 
-    ``lines`` holds contract_id, line_no, clean and snippet (stripped raw
-    line); ``sub`` orders rows within a rule (function / modifier number or line).
+    ``lines`` holds contract_id, line_no and the ``line_flags`` columns;
+    ``sub`` orders rows within a rule (function / modifier number or line).
     """
     c = F.col
     # Line-based rules and the first Ownable/AccessControl line.
     line_rows = lines.select(
-        "contract_id", "line_no",
-        search("clean", TX_ORIGIN).alias("tx"),
-        (search("clean", HEX_ADDRESS) & search(snippet120("snippet"), HEX_AUTH)).alias("hex"),
+        "contract_id", "line_no", c("tx_origin").alias("tx"), c("hex_auth").alias("hex"),
     ).where("tx or hex")
     lr = _explode(line_rows, [
         F.when(c("tx"), _finding("tx_origin_auth", c("line_no"), F.lit(""), c("line_no"))),
         F.when(c("hex"), _finding("hardcoded_address_auth", c("line_no"), F.lit(""), c("line_no"))),
     ])
-    base_line = lines.where(c("clean").contains("Ownable") | c("clean").contains("AccessControl")).groupBy(
+    base_line = lines.where(c("names_base")).groupBy(
         "contract_id").agg(F.min("line_no").alias("base_line"))
     fb = flags.join(base_line, "contract_id", "left").where(c("ownable") | c("access_control"))
     br = _explode(fb, [

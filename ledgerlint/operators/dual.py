@@ -231,7 +231,7 @@ def structural_findings(defs: DataFrame, fns: DataFrame, calls: DataFrame, updat
 def syntax_checks(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """Text-level issues: unbalanced braces, missing pragma, old compiler version (all severity 'error')."""
     c = F.col
-    pragma_line = lines.where(c("raw").contains("pragma")).groupBy("contract_id").agg(F.min("line_no").alias("pl"))
+    pragma_line = lines.where(c("names_pragma")).groupBy("contract_id").agg(F.min("line_no").alias("pl"))
     t = texts.select(
         "contract_id",
         count_char("code", "{").alias("n_open"),

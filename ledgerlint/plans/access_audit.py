@@ -47,7 +47,7 @@ class AccessAudit:
     def raw_findings(self) -> DataFrame:
         c = self.corpus
         return access.findings(
-            self.functions, self.modifiers, c.classified, self.base_flags,
+            self.functions, self.modifiers, c.line_facts, self.base_flags,
             c.keywords("init"), c.keywords("ownership"),
         )
 
@@ -56,7 +56,7 @@ class AccessAudit:
         """De-duplicated findings (first per (pattern_id, line) in rule order) with catalog fields."""
         c = self.corpus
         f = scoring.dedupe(self.raw_findings, ["contract_id", "pattern_id", "line"], ["rule_no", "sub"])
-        snip = c.classified.select("contract_id", F.col("line_no").alias("line"), snippet120("snippet").alias("snippet"))
+        snip = c.line_facts.select("contract_id", F.col("line_no").alias("line"), snippet120("snippet").alias("snippet"))
         f = f.join(snip, ["contract_id", "line"], "left").withColumn("snippet", F.coalesce("snippet", F.lit("")))
         f = catalog.with_catalog(f, c.patterns, "access")
         desc = F.when(F.col("detail") != "", F.concat(F.col("description"), F.lit(" — "), F.col("detail"))).otherwise(

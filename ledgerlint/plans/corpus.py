@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session
-from ..operators import line_rules, lines
+from ..operators import access, line_rules, lines
 from ..operators.matching import brace_table
 from ..sources import catalog, submissions, tables
 
@@ -47,13 +47,15 @@ class Corpus:
 
         The texts and the parsed structure tables are read by a dozen rules
         each; a reliable checkpoint computes them once, keeps their
-        contract_id partitioning and cuts the lineage, so a lost executor
-        re-reads the written blocks instead of re-running the regex passes.
+        contract_id hash partitioning (see
+        ``session.checkpoint_keeping_partitioning``) and cuts the lineage, so
+        later windows and joins on contract_id do not shuffle the table again
+        and a lost executor re-reads the written blocks instead of re-running
+        the regex passes.
         """
         if not self.materialize:
             return df
-        session.ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return session.checkpoint_keeping_partitioning(df)
 
     # ---- dimensions -------------------------------------------------------
     @cached_property
@@ -95,6 +97,20 @@ class Corpus:
     def classified(self) -> DataFrame:
         return lines.classify(self.lines)
 
+    @cached_property
+    def line_facts(self) -> DataFrame:
+        """Every line's classes, flags and snippet, without the raw and clean texts.
+
+        Written once, hash-partitioned on contract_id and sorted by line
+        within each partition: the line windows read it without a sort, and
+        the snippet look-ups of the structural and access rules are merge
+        joins against it with no exchange and no sort of the line side.
+        """
+        f = self.classified.select(
+            "*", *access.line_flags("clean", "snippet")
+        ).drop("raw", "clean").sortWithinPartitions("contract_id", "line_no")
+        return self.keep(f)
+
     @cached_property
     def raw_braces(self) -> DataFrame:
         return brace_table(self.texts, ["contract_id"], "code")
@@ -106,7 +122,7 @@ class Corpus:
     # ---- line rule sets ---------------------------------------------------
     @cached_property
     def line_windowed(self) -> DataFrame:
-        return line_rules.windowed(self.classified)
+        return line_rules.windowed(self.line_facts)
 
     @cached_property
     def line_layer(self) -> DataFrame:

@@ -45,7 +45,7 @@ class DualAudit:
     @cached_property
     def structural_raw(self) -> DataFrame:
         c = self.corpus
-        snippets = c.classified.select("contract_id", "line_no", "snippet")
+        snippets = c.line_facts.select("contract_id", "line_no", "snippet")
         f = dual.structural_findings(self.definitions, self.functions, self.call_lines, self.updates_after_call, snippets)
         return catalog.with_catalog(f, c.patterns, "dual")
 
@@ -55,7 +55,7 @@ class DualAudit:
     @cached_property
     def syntax_checks(self) -> DataFrame:
         c = self.corpus
-        return dual.syntax_checks(c.texts, c.lines)
+        return dual.syntax_checks(c.texts, c.line_facts)
 
     def syntax_issue_findings(self) -> DataFrame:
         return self.syntax_checks.select(

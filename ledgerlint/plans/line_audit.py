@@ -51,7 +51,7 @@ def range_join_check(corpus: Corpus) -> DataFrame:
     Each call line expands to its ten candidate lines (c+1 .. c+10), which
     turns the range predicate into an equi-join on (contract_id, line).
     """
-    cl = corpus.classified
+    cl = corpus.line_facts
     calls = cl.where("call_with_value").select(
         "contract_id", F.col("line_no").alias("call_line"),
         F.explode(F.sequence(F.col("line_no") + 1, F.col("line_no") + 10)).alias("u"),
