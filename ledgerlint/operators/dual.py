@@ -116,20 +116,13 @@ def _finding(pattern_id, line, snippet, phase: int, fn_no, sub):
     )
 
 
-def structural_findings(defs: DataFrame, fns: DataFrame, calls: DataFrame, updates: DataFrame, snippets: DataFrame) -> DataFrame:
-    """Structural findings before de-duplication.
+def function_facts(defs: DataFrame, fns: DataFrame, calls: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per function of the text parser: its calls, updates and guards, as the structural rules read them.
 
-    Columns: contract_id, def_no, pattern_id, line, snippet, phase (rule
-    number), fn_no, sub. ``snippets`` holds contract_id, line_no and the
-    stripped raw line.
+    Columns: contract_id, def_no, fn_no, name, line, modifiers, first_call,
+    fn_value, n_calls, n_updates, def_guard, has_calls, has_updates, nr.
     """
     c = F.col
-    snip = snippets.select("contract_id", c("line_no").alias("_l"), c("snippet").alias("_s"))
-
-    def raw_snippet(df, line_col):
-        j = df.join(snip.withColumnRenamed("_l", line_col), ["contract_id", line_col], "left")
-        return j.withColumn("_s", F.coalesce(c("_s"), F.lit("")))
-
     per_fn = calls.groupBy("contract_id", "def_no", "fn_no").agg(
         F.min("call_line").alias("first_call"), F.max("fn_value").alias("fn_value"), F.count("*").alias("n_calls")
     )
@@ -141,12 +134,41 @@ def structural_findings(defs: DataFrame, fns: DataFrame, calls: DataFrame, updat
         .join(upd, ["contract_id", "def_no", "fn_no"], "left")
         .join(dg, ["contract_id", "def_no"], "left")
     )
-    f = f.withColumn("has_calls", F.coalesce(c("n_calls"), F.lit(0)) > 0).withColumn(
+    return f.withColumn("has_calls", F.coalesce(c("n_calls"), F.lit(0)) > 0).withColumn(
         "has_updates", F.coalesce(c("n_updates"), F.lit(0)) > 0
     ).withColumn("fn_value", F.coalesce(c("fn_value"), F.lit(False))).withColumn(
         "nr", F.array_contains("modifiers", "nonReentrant")
     )
 
+
+def snippet_lookup(fns: DataFrame, calls: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stripped raw lines at every function head line and every (shifted) call line.
+
+    These are the only lines the structural rules quote, so the line table
+    is joined once for all of them. Columns: contract_id, _l (line number),
+    _s (stripped raw line).
+    """
+    wanted = fns.select("contract_id", F.col("line").alias("_l")).unionByName(
+        calls.select("contract_id", F.col("call_line").alias("_l"))
+    ).distinct()
+    snip = lines.select("contract_id", F.col("line_no").alias("_l"), F.col("snippet").alias("_s"))
+    return wanted.join(snip, ["contract_id", "_l"])
+
+
+def structural_findings(defs: DataFrame, f: DataFrame, calls: DataFrame, snippets: DataFrame) -> DataFrame:
+    """Structural findings before de-duplication.
+
+    ``f`` is the ``function_facts`` table and ``snippets`` the
+    ``snippet_lookup`` table. Columns: contract_id, def_no, pattern_id, line,
+    snippet, phase (rule number), fn_no, sub.
+    """
+    c = F.col
+    dg = defs.select("contract_id", "def_no", F.array_contains("inherits", "ReentrancyGuard").alias("def_guard"))
+
+    def raw_snippet(df, line_col):
+        j = df.join(snippets.withColumnRenamed("_l", line_col), ["contract_id", line_col], "left")
+        return j.withColumn("_s", F.coalesce(c("_s"), F.lit("")))
+
     # Guard per definition; the file guard also counts nonReentrant modifiers.
     file_guard = (
         dg.groupBy("contract_id").agg(F.max("def_guard").alias("g1"))

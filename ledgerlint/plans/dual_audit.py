@@ -42,11 +42,20 @@ class DualAudit:
     def updates_after_call(self) -> DataFrame:
         return dual.updates_after_call(self.pieces)
 
+    @cached_property
+    def function_facts(self) -> DataFrame:
+        """Per-function calls, updates and guards; read by every structural rule."""
+        return self.corpus.keep(dual.function_facts(self.definitions, self.functions, self.call_lines, self.updates_after_call))
+
+    @cached_property
+    def snippets(self) -> DataFrame:
+        """The few raw lines the structural rules quote, found in one pass over the line table."""
+        return self.corpus.keep(dual.snippet_lookup(self.functions, self.call_lines, self.corpus.line_facts))
+
     @cached_property
     def structural_raw(self) -> DataFrame:
         c = self.corpus
-        snippets = c.line_facts.select("contract_id", "line_no", "snippet")
-        f = dual.structural_findings(self.definitions, self.functions, self.call_lines, self.updates_after_call, snippets)
+        f = dual.structural_findings(self.definitions, self.function_facts, self.call_lines, self.snippets)
         return catalog.with_catalog(f, c.patterns, "dual")
 
     def structural_rule(self, phase: int) -> DataFrame:
