@@ -74,15 +74,15 @@ class AccessAudit:
     def scores(self) -> DataFrame:
         c = self.corpus
         bonus = self.base_flags.select("contract_id", (F.col("ownable") | F.col("access_control")).alias("bonus"))
-        s = scoring.score(c.accepted, self.findings, c.weights, "access", bonus)
-        j = s.join(self.contract_names, "contract_id").join(c.accepted.select("contract_id", "line_count"), "contract_id")
+        s = scoring.score(c.contracts, self.findings, c.weights, "access", bonus)
+        j = s.join(self.contract_names, "contract_id").join(c.contracts.select("contract_id", "line_count"), "contract_id")
         return j.select(
             "contract_id", "contract_name", "score",
             scoring.protection_label().alias("protection_label"), "line_count",
         )
 
     def summary(self) -> DataFrame:
-        return scoring.summary(self.corpus.accepted, self.findings, "access")
+        return scoring.summary(self.corpus.contracts, self.findings, "access")
 
     def functions_table(self) -> DataFrame:
         return self.functions.select(

@@ -80,6 +80,14 @@ class Corpus:
     def accepted(self) -> DataFrame:
         return submissions.accepted(self.validated)
 
+    @cached_property
+    def contracts(self) -> DataFrame:
+        """Accepted submissions without their texts (contract_id, project, path,
+        line_count, received_at, submitted_at), kept: every per-contract
+        summary, score and report joins it, and deriving it again from the
+        submissions would re-read every text to validate it."""
+        return self.keep(self.accepted.drop("code"))
+
     @cached_property
     def rejects(self) -> DataFrame:
         return submissions.rejects(self.validated)

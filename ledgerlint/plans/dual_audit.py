@@ -111,11 +111,11 @@ class DualAudit:
         bonus = f.groupBy("contract_id").agg(
             F.max(F.col("pattern_id") == "reentrancy_guard_present").alias("bonus")
         )
-        s = scoring.score(c.accepted, f, c.weights, "dual", bonus)
+        s = scoring.score(c.contracts, f, c.weights, "dual", bonus)
         return s.select("contract_id", "score", F.col("bonus").alias("guarded"), scoring.risk_label().alias("risk_label"))
 
     def summary(self) -> DataFrame:
-        return scoring.summary(self.corpus.accepted, self.findings, "dual")
+        return scoring.summary(self.corpus.contracts, self.findings, "dual")
 
     def layer_breakdown(self) -> DataFrame:
         f = self.findings
@@ -126,7 +126,7 @@ class DualAudit:
             F.count(F.when((c("source") == "solc") & (c("severity") == "error"), 1)).alias("syntax_errors"),
             F.count(F.when((c("source") == "solc") & (c("severity") == "warning"), 1)).alias("warnings"),
         )
-        j = self.corpus.accepted.select("contract_id").join(counts, "contract_id", "left")
+        j = self.corpus.contracts.select("contract_id").join(counts, "contract_id", "left")
         return j.select("contract_id", *[F.coalesce(c(n), F.lit(0)).cast("long").alias(n)
                                          for n in ("structural", "line_layer", "syntax_errors", "warnings")])
 
@@ -142,7 +142,7 @@ class DualAudit:
 
     def parser_meta(self) -> DataFrame:
         n = self.definitions.groupBy("contract_id").agg(F.count("*").alias("n"))
-        j = self.corpus.accepted.select("contract_id").join(n, "contract_id", "left")
+        j = self.corpus.contracts.select("contract_id").join(n, "contract_id", "left")
         return j.select(
             "contract_id", F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("contract_count"),
             F.lit("builtin_parser").alias("parser"), F.lit("builtin").alias("version"), F.lit(False).alias("ast_available"),

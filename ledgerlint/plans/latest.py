@@ -27,7 +27,7 @@ def versions(corpus: Corpus) -> DataFrame:
     crit = line_audit.audit_findings(corpus).groupBy("contract_id").agg(
         F.max(F.col("severity") == "critical").alias("critical")
     )
-    v = corpus.accepted.select("project", "path", "contract_id", "received_at").join(s, "contract_id").join(
+    v = corpus.contracts.select("project", "path", "contract_id", "received_at").join(s, "contract_id").join(
         crit, "contract_id", "left"
     )
     return v.select(*VERSION_COLUMNS[:-1], F.coalesce(F.col("critical"), F.lit(False)).alias("critical"))

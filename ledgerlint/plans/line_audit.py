@@ -37,12 +37,12 @@ def audit(corpus: Corpus) -> DataFrame:
 def scores(corpus: Corpus) -> DataFrame:
     """Score, guard flag and risk label per accepted text."""
     bonus = corpus.guards.select("contract_id", F.col("guarded").alias("bonus"))
-    s = scoring.score(corpus.accepted, audit_findings(corpus), corpus.weights, "line", bonus)
+    s = scoring.score(corpus.contracts, audit_findings(corpus), corpus.weights, "line", bonus)
     return s.select("contract_id", "score", F.col("bonus").alias("guarded"), scoring.risk_label().alias("risk_label"))
 
 
 def summary(corpus: Corpus) -> DataFrame:
-    return scoring.summary(corpus.accepted, audit_findings(corpus), "line")
+    return scoring.summary(corpus.contracts, audit_findings(corpus), "line")
 
 
 def range_join_check(corpus: Corpus) -> DataFrame:

@@ -55,7 +55,7 @@ class Audits:
     def severity_summary(self) -> DataFrame:
         c = self.corpus
         parts = [
-            scoring.summary(c.accepted, self.findings.where(F.col("engine") == e), e) for e in ENGINES
+            scoring.summary(c.contracts, self.findings.where(F.col("engine") == e), e) for e in ENGINES
         ]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -79,7 +79,7 @@ class Audits:
 
     def _per_engine_contracts(self) -> DataFrame:
         """Every accepted contract once per engine."""
-        return self.corpus.accepted.select("contract_id", F.explode(F.array(*[F.lit(e) for e in ENGINES])).alias("engine"))
+        return self.corpus.contracts.select("contract_id", F.explode(F.array(*[F.lit(e) for e in ENGINES])).alias("engine"))
 
     def pattern_checklist(self) -> DataFrame:
         """Every accepted contract x every catalog pattern of each engine, with its status.
@@ -157,7 +157,7 @@ class Audits:
         most ``k`` rows per engine instead of the whole corpus.
         """
         totals = self.severity_summary().select("contract_id", "engine", F.col("total").alias("findings"))
-        meta = self.corpus.accepted.select("contract_id", "project", "path")
+        meta = self.corpus.contracts.select("contract_id", "project", "path")
         s = self.scores.join(totals, ["contract_id", "engine"]).join(meta, "contract_id")
         w = Window.partitionBy("engine").orderBy(F.col("score").asc(), F.col("findings").desc(), F.col("contract_id").asc())
         r = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -179,7 +179,7 @@ class Audits:
         summ = self.severity_summary()
         sev = F.struct(*[F.col(s) for s in scoring.SEVERITIES]).alias("summary")
         base = summ.select("contract_id", "engine", sev, "total").join(self.scores, ["contract_id", "engine"]).join(
-            c.accepted.select("contract_id", "line_count"), "contract_id"
+            c.contracts.select("contract_id", "line_count"), "contract_id"
         )
         j = base.join(docs, ["contract_id", "engine"], "left")
         extras_access = self.access.scores.select("contract_id", F.lit("access").alias("engine"), "contract_name")
