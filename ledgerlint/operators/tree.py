@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..functions.text import utf8_lf_before
+from ..sources import compiler
 
 CALL_MEMBERS = ["call", "send", "transfer", "delegatecall", "staticcall"]
 VALUE_MEMBERS = ["call", "send", "transfer"]
@@ -126,10 +126,13 @@ def flatten(spark: SparkSession, runs: DataFrame) -> DataFrame:
 
 
 def with_lines(df: DataFrame, code: DataFrame, off_col: str) -> DataFrame:
-    """Add ``line``: 1 + LF bytes before byte offset ``off_col`` of the stored code (1 when unknown)."""
-    j = df.join(code, "contract_id", "left")
-    line = F.when(F.col(off_col).isNull() | F.col("code").isNull(), F.lit(1)).otherwise(utf8_lf_before("code", off_col))
-    return j.withColumn("line", line.cast("int")).drop("code")
+    """Add ``line``: 1 + LF bytes before byte offset ``off_col`` of the stored code (1 when unknown).
+
+    ``code`` is a ``sources.compiler.stored_code`` table; see
+    ``sources.compiler.with_lines`` for how offsets meet texts without
+    shuffling the texts.
+    """
+    return compiler.with_lines(df, code, off_col)
 
 
 def functions(nodes: DataFrame, code: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ COLUMNS = ["contract_id", "pattern_id", "severity", "line", "snippet", "source",
 
 
 def _stored_lines(code: DataFrame) -> DataFrame:
-    x = code.where(F.col("code").isNotNull()).select("contract_id", F.posexplode(F.split("code", "\n", -1)).alias("p", "raw"))
+    """Numbered, stripped lines of each stored text (one copy per contract_id)."""
+    one = code.where(F.col("code").isNotNull()).dropDuplicates(["contract_id"])
+    x = one.select("contract_id", F.posexplode(F.split("code", "\n", -1)).alias("p", "raw"))
     return x.select("contract_id", (F.col("p") + 1).cast("int").alias("line"), strip("raw").alias("snippet"))
 
 

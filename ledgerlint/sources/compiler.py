@@ -50,9 +50,42 @@ def latest_runs(compiler_outputs: DataFrame, contract_sources: DataFrame) -> Dat
     )
 
 
+# Most distinct (contract_id, byte offset) pairs that are broadcast to the scan
+# of the submitted texts to be located there (16 bytes each, so at most about
+# 16 MB); with more, pairs and texts are both shuffled on contract_id.
+MAX_BROADCAST_OFFSETS = 1_000_000
+
+
 def stored_code(contract_sources: DataFrame) -> DataFrame:
-    """contract_id and the code exactly as stored (not stripped); byte offsets refer to it."""
-    return contract_sources.select("contract_id", "code").dropDuplicates(["contract_id"])
+    """contract_id and the code exactly as stored (not stripped), one row per
+    delivered copy (copies are identical); byte offsets refer to it."""
+    return contract_sources.select("contract_id", "code").where(F.col("code").isNotNull())
+
+
+def with_lines(df: DataFrame, code: DataFrame, off_col: str, out: str = "line") -> DataFrame:
+    """Add ``out``: 1 + LF bytes before byte offset ``off_col`` of the stored text (1 when unknown).
+
+    Only the distinct (contract_id, offset) pairs travel to the texts, never
+    the texts to the pairs. The pairs are counted; up to
+    ``MAX_BROADCAST_OFFSETS`` of them are broadcast to the scan of ``code``
+    (a ``stored_code`` table) and located map-side, so no text is shuffled.
+    Beyond that bound the texts are de-duplicated and shuffled on
+    contract_id to meet the pairs. Copies of a submission give the same line,
+    so one located row per pair is kept.
+    """
+    pairs = df.where(F.col("contract_id").isNotNull() & F.col(off_col).isNotNull()).select(
+        "contract_id", F.col(off_col).alias("_off")
+    ).distinct()
+    if pairs.count() <= MAX_BROADCAST_OFFSETS:
+        m = code.join(F.broadcast(pairs), "contract_id")
+    else:
+        m = code.dropDuplicates(["contract_id"]).join(pairs, "contract_id")
+    located = m.select(
+        "contract_id", F.col("_off").alias(off_col), utf8_lf_before("code", "_off").alias("_line")
+    ).dropDuplicates(["contract_id", off_col])
+    j = df.join(located, ["contract_id", off_col], "left")
+    line = F.coalesce(F.col("_line"), F.lit(1)).cast("int").alias(out)
+    return j.select(*[c for c in df.columns if c != out], line)
 
 
 def issues(runs: DataFrame, contract_sources: DataFrame) -> DataFrame:
@@ -67,6 +100,5 @@ def issues(runs: DataFrame, contract_sources: DataFrame) -> DataFrame:
         F.variant_get("e", "$.message", "string").alias("message"),
         F.try_variant_get("e", "$.sourceLocation.start", "bigint").alias("start"),
     )
-    j = e.join(stored_code(contract_sources), "contract_id", "left")
-    line = F.when(F.col("start").isNull() | F.col("code").isNull(), F.lit(1)).otherwise(utf8_lf_before("code", "start"))
-    return j.select("contract_id", "output_id", "entry_no", "severity", "message", line.cast("int").alias("line"))
+    j = with_lines(e, stored_code(contract_sources), "start")
+    return j.select("contract_id", "output_id", "entry_no", "severity", "message", "line")
