@@ -10,6 +10,7 @@ from __future__ import annotations
 from .plans.line_audit import SEND_TRANSFER_LINES_SQL, DELEGATECALL_LINES_SQL
 from .sources.submissions import ACCEPTED_SOURCES_SQL, SUBMISSION_REJECTS_SQL
 from .plans.samples import SAMPLE_NAMES_SQL
+from .queries import PATTERN_CATALOG_SQL, SOURCE_LINES_SQL
 
 
 def reference_sql() -> dict[str, str]:
@@ -19,4 +20,6 @@ def reference_sql() -> dict[str, str]:
         "send_transfer_lines": SEND_TRANSFER_LINES_SQL,
         "delegatecall_lines": DELEGATECALL_LINES_SQL,
         "sample_names": SAMPLE_NAMES_SQL,
+        "pattern_catalog": PATTERN_CATALOG_SQL,
+        "source_lines": SOURCE_LINES_SQL,
     }

@@ -17,6 +17,7 @@ from .plans.access_audit import AccessAudit
 from .plans.corpus import Corpus
 from .plans.dual_audit import DualAudit
 from .plans.reports import Audits
+from .functions.text import WHITESPACE
 from .sources import compiler, tables
 
 
@@ -42,6 +43,18 @@ def source_lines(spark, folder):
     return _corpus(spark, folder).lines.select("contract_id", "line_no", "raw")
 
 
+# Reference SQL (DuckDB): every accepted, stripped text split on LF into numbered pieces.
+SOURCE_LINES_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT contract_id, trim(code, '{WHITESPACE}') AS code FROM contract_sources
+  WHERE code IS NOT NULL AND trim(code, '{WHITESPACE}') <> ''
+)
+SELECT contract_id, CAST(generate_subscripts(string_split(code, chr(10)), 1) AS INTEGER) AS line_no,
+       unnest(string_split(code, chr(10))) AS raw
+FROM a
+"""
+
+
 def strip_comments(spark, folder):
     return _corpus(spark, folder).lines.select("contract_id", "line_no", "clean")
 
@@ -74,6 +87,14 @@ def pattern_catalog(spark, folder):
     )
 
 
+# Reference SQL (DuckDB): the catalog with the number of patterns of each engine.
+PATTERN_CATALOG_SQL = """
+SELECT engine, pattern_id, name, severity, polarity, fix, ref,
+       CAST(count(*) OVER (PARTITION BY engine) AS BIGINT) AS rules_in_engine
+FROM (SELECT DISTINCT engine, pattern_id, name, severity, polarity, fix, ref FROM audit_patterns)
+"""
+
+
 # ---- line rule sets -----------------------------------------------------------------
 
 def guard_presence(spark, folder):

@@ -12,6 +12,8 @@ QUERY_FUNCTIONS = {
     "send_transfer_lines": queries.send_transfer_lines,
     "delegatecall_lines": queries.delegatecall_lines,
     "sample_names": queries.sample_names,
+    "pattern_catalog": queries.pattern_catalog,
+    "source_lines": queries.source_lines,
 }
 
 
