@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import session
 from ..functions.text import utf8_lf_before
 
 UNREADABLE = "unreadable output"
@@ -71,8 +72,10 @@ def with_lines(df: DataFrame, code: DataFrame, off_col: str, out: str = "line")
     (a ``stored_code`` table) and located map-side, so no text is shuffled.
     Beyond that bound the texts are de-duplicated and shuffled on
     contract_id to meet the pairs. Copies of a submission give the same line,
-    so one located row per pair is kept.
+    so one located row per pair is kept. ``df`` is checkpointed first, so
+    counting the pairs and joining the lines back do not compute it twice.
     """
+    df = session.checkpoint_keeping_partitioning(df)
     pairs = df.where(F.col("contract_id").isNotNull() & F.col(off_col).isNotNull()).select(
         "contract_id", F.col(off_col).alias("_off")
     ).distinct()
