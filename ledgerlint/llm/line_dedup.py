@@ -40,27 +40,28 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame, docs_lines: DataFrame, sc
     """Keys of the distinct lines that an earlier line comes within one word of.
 
     ``docs_lines`` has the texts of the lines, ``lines`` their keys and
-    halves, ``firsts`` the first place of each.
+    halves, ``firsts`` the first place of each. On the way a line is known by
+    ``line_id``, a 64-bit hash of its key; the texts are compared at the end.
     """
-    halves = lines.select("line_key", F.explode("halves").alias("half"))
-    crowded = (halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-               .where("low < high"))
-    alike = (halves.withColumn("_slot", slot(F.col("half"))).join(slots_of(crowded, "half"), "_slot", "left_semi")
-             .select("line_key").distinct())
+    line_id = F.xxhash64("line_key").alias("line_id")
+    halves = lines.select(line_id, F.explode("halves").alias("half"))
+    crowded = checkpointed(halves.groupBy("half").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
+                           .where("low < high").select("half"))
+    alike = scratch.keep(halves.join(crowded, "half").select("line_id").distinct())
     texts = scratch.keep(
-        docs_lines.where(F.col("n_words") >= MIN_WORDS).withColumn("_slot", slot(F.col("line_key")))
-        .join(slots_of(alike, "line_key"), "_slot", "left_semi")
-        .groupBy("line_key").agg(F.any_value("line").alias("line"))
-        .join(firsts, "line_key"))
+        docs_lines.where(F.col("n_words") >= MIN_WORDS).select("line_key", line_id, "line")
+        .withColumn("_slot", slot(F.col("line_id"))).join(slots_of(alike, "line_id"), "_slot", "left_semi")
+        .groupBy("line_key", "line_id").agg(F.any_value("line").alias("line"))
+        .join(alike, "line_id", "left_semi").join(firsts, "line_key"))
 
     # A variant's key is the xor of a hash of each remaining word with its new place, so that two running
     # xors give all variants of a line of any length.
-    words = texts.select("line_key", "first", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
-        "line_key", "first", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved"))
-    so_far = Window.partitionBy("line_key").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("line_key")
+    words = texts.select("line_id", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
+        "line_id", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved"))
+    so_far = Window.partitionBy("line_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("line_id")
     running = words.select(
-        "line_key", "first", "at", "here",
+        "line_id", "at", "here",
         F.bit_xor("here").over(so_far).alias("here_to"), F.bit_xor("moved").over(so_far).alias("moved_to"),
         F.bit_xor("here").over(whole).alias("line_hash"), F.bit_xor("moved").over(whole).alias("moved_all"))
     before = F.col("here_to").bitwiseXOR(F.col("here"))
@@ -68,22 +69,27 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame, docs_lines: DataFrame, sc
     left_out = F.struct(before.bitwiseXOR(after).alias("rest"), F.col("at").alias("at"))
     unchanged = F.struct(F.col("line_hash").alias("rest"), F.lit(-1).alias("at"))
     variants = scratch.keep(running.select(
-        "line_key", "first", F.inline(F.when(F.col("at") == 0, F.array(left_out, unchanged)).otherwise(F.array(left_out)))))
+        "line_id", F.inline(F.when(F.col("at") == 0, F.array(left_out, unchanged)).otherwise(F.array(left_out)))))
+
+    # Few variants are shared by two lines; only those go on.
+    met = variants.groupBy("rest").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
+    shared = scratch.keep(variants.withColumn("_slot", slot(F.col("rest"))).join(slots_of(met, "rest"), "_slot", "left_semi")
+                          .drop("_slot").join(texts.select("line_id", "first"), "line_id"))
 
     # Lines that leave out the word at the same place are within one word of each other, and of the line
     # that is equal to the rest. So the earliest of them speaks for all, and no pairs are listed.
-    by_place = variants.groupBy("rest", "at").agg(F.min(F.struct("first", "line_key")).alias("early"), F.count("*").alias("n"))
+    by_place = shared.groupBy("rest", "at").agg(F.min(F.struct("first", "line_id")).alias("early"), F.count("*").alias("n"))
     rest = Window.partitionBy("rest")
     same_line = F.min(F.when(F.col("at") == -1, F.col("early"))).over(rest)
     earliest = by_place.select(
         "rest", "at", F.sum("n").over(rest).alias("lines"),
         F.when(F.col("at") == -1, F.min("early").over(rest)).otherwise(F.least("early", same_line)).alias("early"),
     ).where("lines > 1").select("rest", "at", "early")
-    links = (join_hot(variants, earliest, ["rest", "at"]).where(F.col("early.first") < F.col("first"))
-             .select("line_key", F.col("early.line_key").alias("early_key")).distinct())
-    line = texts.select("line_key", F.split("line", " ").alias("words"))
-    early = texts.select(F.col("line_key").alias("early_key"), F.split("line", " ").alias("early_words"))
-    checked = join_hot(links.join(line, "line_key"), early, ["early_key"])
+    links = (join_hot(shared, earliest, ["rest", "at"]).where(F.col("early.first") < F.col("first"))
+             .select("line_id", F.col("early.line_id").alias("early_id")).distinct())
+    line = texts.select("line_id", "line_key", F.split("line", " ").alias("words"))
+    early = texts.select(F.col("line_id").alias("early_id"), F.split("line", " ").alias("early_words"))
+    checked = join_hot(links.join(line, "line_id"), early, ["early_id"])
     return checked.where(within_one_word(F.col("words"), F.col("early_words"))).select("line_key").distinct()
 
 
