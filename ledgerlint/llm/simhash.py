@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.components import component_roots
-from ledgerlint.llm.shared import checkpointed, join_hot, map_texts, slot, slots_of
+from ledgerlint.llm.shared import checkpointed, join_hot, map_texts
 
 SEED = 42
 #: A bucket with more fingerprints is compared in parts of this size, two at a time.
@@ -124,27 +124,25 @@ def _bucket_links(batches, max_bits: int):
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) between distinct fingerprints that connect all which differ in ``max_bits`` bits or fewer.
 
-    With ``max_bits + 2`` blocks of bits, two near fingerprints agree in at
-    least two whole blocks, so they meet in the bucket of such a pair. Large
+    With ``max_bits + 3`` blocks of bits, two near fingerprints agree in at
+    least three whole blocks, so they meet in the bucket of such a triple. Large
     buckets are compared in parts, two at a time, so that no task holds more
     than two parts of a bucket, and a bucket gives links that connect its
     groups, not all pairs.
     """
-    blocks = max_bits + 2
+    blocks = max_bits + 3
     edges = [64 * k // blocks for k in range(blocks + 1)]
-    masks = [sum(((1 << edges[k + 1]) - (1 << edges[k])) for k in pair) for pair in combinations(range(blocks), 2)]
+    masks = [sum(((1 << edges[k + 1]) - (1 << edges[k])) for k in triple) for triple in combinations(range(blocks), 3)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = prints.select("fingerprint", F.posexplode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("pair", "mask"))
-    keys = keys.select(F.col("pair").cast("long").alias("pair"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"), "fingerprint")
-    crowded = checkpointed(keys.groupBy("pair", "bits").agg(F.count("*").alias("n")).where("n > 1"))
-    alike = (keys.withColumn("_slot", slot(F.col("pair"), F.col("bits")))
-             .join(slots_of(crowded, "pair", "bits"), "_slot", "left_semi").drop("_slot"))
-    sized = join_hot(alike, crowded, ["pair", "bits"])
+    keys = prints.select("fingerprint", F.posexplode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("triple", "mask"))
+    keys = keys.select(F.col("triple").cast("long").alias("triple"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"), "fingerprint")
+    crowded = checkpointed(keys.groupBy("triple", "bits").agg(F.count("*").alias("n")).where("n > 1"))
+    sized = keys.join(crowded, ["triple", "bits"])
     parts = F.ceil(F.col("n") / PART)
     own = F.pmod(F.xxhash64("fingerprint"), parts)
-    dealt = sized.select("pair", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"), "fingerprint")
-    bucket = ["pair", "bits", "low", "high"]
-    dealt = dealt.select("pair", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint")
+    dealt = sized.select("triple", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"), "fingerprint")
+    bucket = ["triple", "bits", "low", "high"]
+    dealt = dealt.select("triple", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint")
     return (dealt.repartition(*bucket).sortWithinPartitions(*bucket)
             .mapInArrow(lambda batches: _bucket_links(batches, max_bits), "a long, b long").distinct())
 
