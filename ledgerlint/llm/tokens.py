@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,18 @@ WORDS_KEPT = 1_000_000
 LOT_CHARS = 2_000_000
 
 
+class _Letters(dict):
+    """What a tokenizer's own preparation makes of each letter inside a word, asked once for each letter."""
+
+    def __init__(self, prepare):
+        super().__init__()
+        self.prepare = prepare
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.prepare("x" + chr(code))[1:]
+        return self[code]
+
+
 class WordEncoder:
     """Encodes texts word by word with a ``tokenizers`` model, each distinct word once.
 
@@ -33,22 +46,54 @@ class WordEncoder:
         self.after_space: dict[str, bytes] = {}
         self.as_is: dict[str, bytes] = {}
         self.cut = re.compile(r"(?<=[!-~])(?= )")
-
-    def _learn(self, known: dict[str, bytes], words: list[str], before: str) -> None:
-        found = self.tokenizer.encode_batch_fast([before + w for w in words], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        self.before_word = self._prepare("x")[:-1]
+        self.letters = _Letters(lambda word: self._prepare(word).removeprefix(self.before_word))
+        self.stops = {c: self._encoded([c])[0] for c in ".,;:!?"}
+
+    def _prepare(self, word: str) -> str:
+        """A word of letters after a space, as the tokenizer's merges see it."""
+        text = " " + word
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        (piece, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return piece
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Learn words that follow a space. Runs of letters are one piece to the tokenizer, so they go straight to its merges."""
+        known, others, merge = self.after_space, [], self.tokenizer.model.tokenize
+        for word in words:
+            stop = self.stops.get(word[-1], b"")
+            letters = word[:-1] if stop else word
+            if not letters.isalpha():
+                others.append(word)
+                continue
+            ids = known.get(letters)
+            if ids is None:
+                ids = array("I", [t.id for t in merge(self.before_word + letters.translate(self.letters))]).tobytes()
+                known[letters] = ids
+            if stop:
+                known[word] = ids + stop
+        known.update(zip(others, self._encoded([" " + w for w in others])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.split(" ") for t in texts]
         words = set().union(*(w[1:] for w in split))
-        odd = {w for w in words - self.after_space.keys() if not w or w[0].isspace() or w[-1].isspace()}
+        unseen = [w for w in words if w not in self.after_space]
+        odd = {w for w in unseen if not w or w[0].isspace() or w[-1].isspace()}
         cut = [self.cut.split(t) if not odd.isdisjoint(w[1:]) else None for t, w in zip(texts, split)]
         pieces = set().union(*(c or w[:1] for c, w in zip(cut, split)))
-        for known, needed, before in ((self.after_space, words - odd, " "), (self.as_is, pieces, "")):
-            if len(known) + len(needed) > WORDS_KEPT:
-                known.clear()
-            self._learn(known, [w for w in needed if w not in known], before)
+        if len(self.after_space) + len(unseen) > WORDS_KEPT:
+            self.after_space.clear()
+            unseen = words
+        if len(self.as_is) + len(pieces) > WORDS_KEPT:
+            self.as_is.clear()
+        self._learn_words([w for w in unseen if w not in odd])
+        new = [p for p in pieces if p not in self.as_is]
+        self.as_is.update(zip(new, self._encoded(new)))
         rest, first = self.after_space.__getitem__, self.as_is.__getitem__
         return [b"".join(map(first, c)) if c else first(w[0]) + b"".join(map(rest, w[1:])) for c, w in zip(cut, split)]
 
