@@ -90,8 +90,8 @@ def strip_comments(code: str | Column) -> Column:
 def utf8_lf_before(code: str | Column, byte_offset: str | Column) -> Column:
     """1 + number of LF bytes among the first ``byte_offset`` UTF-8 bytes of ``code``.
 
-    LF is a single byte that never occurs inside a multi-byte sequence, so
-    decoding a prefix cut mid-character changes no LF count.
+    LF is a single byte that never occurs inside a multi-byte sequence. The
+    prefix may be cut inside a character, so each byte is read as one.
     """
-    prefix = F.decode(F.substring(F.encode(col(code), "UTF-8"), F.lit(1), col(byte_offset)), "UTF-8")
+    prefix = F.decode(F.substring(F.encode(col(code), "UTF-8"), F.lit(1), col(byte_offset)), "ISO-8859-1")
     return (count_lf(prefix) + 1).cast("int")

@@ -22,7 +22,7 @@ FUNCTION_HEAD = r"\b(function\s+(\w+)|receive\s*\(\s*\)|fallback\s*\(\s*\))([^{]
 CALL = r"\.(call|send|transfer|delegatecall)\s*[\({]"
 VALUE_CALL = r"\.call\s*\{[^}]*value|\.(send|transfer)\s*\("
 SEND_TRANSFER = r"\.(send|transfer)\s*\("
-BODY_UPDATE = r"\w[\w\[\]\.]*\s*[-+*/]?=(?!=)\s*"
+BODY_UPDATE = r"\w[\[\]\.]*\s*[-+*/]?=(?!=)"
 BODY_UPDATE_EXCLUDE = r"\b(require|bool|address|return|emit|if|while|for)\b"
 # Words of a signature that are not taken as modifiers.
 SIGNATURE_KEYWORDS = ["external", "public", "internal", "private", "payable", "view", "pure", "virtual", "override", "returns"]

@@ -14,9 +14,11 @@ LOOP_START = r"\b(for|while)\s*\("
 DELEGATECALL = r"\.delegatecall\s*\("
 # Assignment-looking lines: v1 (line engine) also accepts '==' and '=>';
 # v2 (dual engine line layer) rejects '==' and adds 'if' to the exclusions.
-UPDATE_V1 = r"\w+\s*[-+*/]?="
+# One word character before the operator is enough to look for, which keeps the
+# search linear on lines with very long words.
+UPDATE_V1 = r"\w\s*[-+*/]?="
 UPDATE_V1_EXCLUDE = r"\b(require|bool|address|return|emit)\b"
-UPDATE_V2 = r"\w+\s*[-+*/]?=(?!=)"
+UPDATE_V2 = r"\w\s*[-+*/]?=(?!=)"
 UPDATE_V2_EXCLUDE = r"\b(require|bool|address|return|emit|if)\b"
 FALLBACK_HEAD = r"(receive|fallback)\s*\(\s*\)\s*external"
 FALLBACK_LOGIC_V1 = r"\b(if|for|while|call|transfer|balances|mapping)\b"

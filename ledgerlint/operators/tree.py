@@ -22,7 +22,6 @@ from ..sources import compiler
 CALL_MEMBERS = ["call", "send", "transfer", "delegatecall", "staticcall"]
 VALUE_MEMBERS = ["call", "send", "transfer"]
 STATE_LHS = ["IndexAccess", "MemberAccess", "Identifier"]
-MAX_LEVELS = 100000
 
 
 def _src_off(value: str = "value"):
@@ -82,7 +81,7 @@ def flatten(spark: SparkSession, runs: DataFrame) -> DataFrame:
             *_attrs("v"),
         )
     ]
-    for _ in range(MAX_LEVELS):
+    while True:
         e = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
         seg = F.coalesce(F.col("key"), F.col("pos").cast("string"))
         c_type = F.try_variant_get(F.col("value"), "$.nodeType", "string")

@@ -24,6 +24,8 @@ JOB_SQL_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Compiler output may repeat a key; the last value holds.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import session
@@ -12,9 +12,14 @@ UNREADABLE = "unreadable output"
 ORPHANED = "orphaned contract id"
 
 
+def _variant(json: str) -> Column:
+    """JSON text as VARIANT at any depth of nesting; NULL where it is not valid JSON."""
+    return F.from_json(json, "variant", {"maxNestingDepth": str(2**31 - 1)})
+
+
 def _parsed(compiler_outputs: DataFrame) -> DataFrame:
     j = F.col("output_json")
-    readable = j.isNotNull() & F.try_parse_json(j).isNotNull() & j.rlike(r"^\s*\{")
+    readable = j.isNotNull() & _variant("output_json").isNotNull() & j.rlike(r"^\s*\{")
     return compiler_outputs.select(
         "output_id", "contract_id", "compiler_version", "compiled_at", "output_json",
         F.coalesce(readable, F.lit(False)).alias("readable"),
@@ -47,16 +52,10 @@ def latest_runs(compiler_outputs: DataFrame, contract_sources: DataFrame) -> Dat
                  F.struct("compiled_at", "output_id")).alias("r")
     )
     return best.select(
-        "contract_id", "r.output_id", "r.compiled_at", "r.compiler_version", F.parse_json("r.output_json").alias("out"),
+        "contract_id", "r.output_id", "r.compiled_at", "r.compiler_version", _variant("r.output_json").alias("out"),
     )
 
 
-# Most distinct (contract_id, byte offset) pairs that are broadcast to the scan
-# of the submitted texts to be located there (16 bytes each, so at most about
-# 16 MB); with more, pairs and texts are both shuffled on contract_id.
-MAX_BROADCAST_OFFSETS = 1_000_000
-
-
 def stored_code(contract_sources: DataFrame) -> DataFrame:
     """contract_id and the code exactly as stored (not stripped), one row per
     delivered copy (copies are identical); byte offsets refer to it."""
@@ -66,26 +65,18 @@ def stored_code(contract_sources: DataFrame) -> DataFrame:
 def with_lines(df: DataFrame, code: DataFrame, off_col: str, out: str = "line") -> DataFrame:
     """Add ``out``: 1 + LF bytes before byte offset ``off_col`` of the stored text (1 when unknown).
 
-    Only the distinct (contract_id, offset) pairs travel to the texts, never
-    the texts to the pairs. The pairs are counted; up to
-    ``MAX_BROADCAST_OFFSETS`` of them are broadcast to the scan of ``code``
-    (a ``stored_code`` table) and located map-side, so no text is shuffled.
-    Beyond that bound the texts are de-duplicated and shuffled on
-    contract_id to meet the pairs. Copies of a submission give the same line,
-    so one located row per pair is kept. ``df`` is checkpointed first, so
-    counting the pairs and joining the lines back do not compute it twice.
+    The distinct (contract_id, offset) pairs meet the texts on contract_id,
+    once for each submission however often it was delivered. ``df`` is
+    checkpointed first, so joining the lines back does not compute it twice.
     """
     df = session.checkpoint_keeping_partitioning(df)
     pairs = df.where(F.col("contract_id").isNotNull() & F.col(off_col).isNotNull()).select(
         "contract_id", F.col(off_col).alias("_off")
     ).distinct()
-    if pairs.count() <= MAX_BROADCAST_OFFSETS:
-        m = code.join(F.broadcast(pairs), "contract_id")
-    else:
-        m = code.dropDuplicates(["contract_id"]).join(pairs, "contract_id")
+    m = code.dropDuplicates(["contract_id"]).join(pairs, "contract_id")
     located = m.select(
         "contract_id", F.col("_off").alias(off_col), utf8_lf_before("code", "_off").alias("_line")
-    ).dropDuplicates(["contract_id", off_col])
+    )
     j = df.join(located, ["contract_id", off_col], "left")
     line = F.coalesce(F.col("_line"), F.lit(1)).cast("int").alias(out)
     return j.select(*[c for c in df.columns if c != out], line)
@@ -95,12 +86,12 @@ def issues(runs: DataFrame, contract_sources: DataFrame) -> DataFrame:
     """One row per errors[] entry of each kept run: severity, message and 1-based line."""
     e = runs.select(
         "contract_id", "output_id",
-        F.posexplode(F.variant_get("out", "$.errors", "array<variant>")).alias("k", "e"),
+        F.posexplode(F.try_variant_get("out", "$.errors", "array<variant>")).alias("k", "e"),
     )
     e = e.select(
         "contract_id", "output_id", (F.col("k") + 1).cast("int").alias("entry_no"),
-        F.lower(F.variant_get("e", "$.severity", "string")).alias("severity"),
-        F.variant_get("e", "$.message", "string").alias("message"),
+        F.lower(F.try_variant_get("e", "$.severity", "string")).alias("severity"),
+        F.try_variant_get("e", "$.message", "string").alias("message"),
         F.try_variant_get("e", "$.sourceLocation.start", "bigint").alias("start"),
     )
     j = with_lines(e, stored_code(contract_sources), "start")

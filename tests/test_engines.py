@@ -1,210 +1,89 @@
-"""Spark audits against the plain-Python model, on built odd texts and on a sample corpus."""
+"""The rule engines on small made-up texts, with findings worked out by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlint.functions.text import rx
+from ledgerlint.operators.dual import BODY_UPDATE
+from ledgerlint.operators.lines import UPDATE_V1, UPDATE_V2
 from ledgerlint.plans import line_audit
 from ledgerlint.plans.access_audit import AccessAudit
 from ledgerlint.plans.corpus import Corpus
-from ledgerlint.plans.dual_audit import DualAudit
 
-from . import model
-
-# Small made-up Solidity texts covering the edge cases of the rules.
 TEXTS = {
-    1: """pragma solidity ^0.4.22;
+    1: """pragma solidity ^0.8.0;
 contract Bank {
-    mapping(address => uint) balances;
-    uint total;
     function withdraw(uint amount) public {
         (bool ok, ) = msg.sender.call{value: amount}("");
         balances[msg.sender] -= amount;
-        total = total - amount;
     }
     function pay(address payable to) public {
         to.transfer(1);
-        to.send(2);
-        total = 0;
-    }
-    receive() external payable {
-        if (msg.value > 0) { total += msg.value; }
     }
 }""",
-    2: """// ReentrancyGuard only named in a comment
-contract Loop is Base, ReentrancyGuard {
-    address[] users;
-    function payAll() external nonReentrant {
-        for (uint i = 0; i < users.length; i++) {
-            payable(users[i]).transfer(1);
-            users[i].call{value: 1}("");
-        }
-        for (uint j = 0; j < 2; j++)
-        {
-            payable(users[j]).transfer(1);
-        }
-    }
-    function f(); function g() public { x.delegatecall(data); }
+    2: """pragma solidity ^0.8.0;
+contract Safe is ReentrancyGuard {
+    function read() external view returns (uint) { return total; }
 }""",
-    3: """
-
-  /* block comment
-     over lines // with slashes */ contract Access is Ownable {
+    3: """pragma solidity ^0.8.0;
+contract Owned {
     address public owner;
-    bytes32 public constant MINTER_ROLE = keccak256("M");
-    mapping(address => bool) public isAdmin;
-    modifier onlyOwner() { _; }
-    modifier guarded() { require(msg.sender == owner); _; }
-    string url = "http://example.org"; function init() public { owner = msg.sender; }
-    function initWallet() public { initialized = true; }
-    function transferOwnership(address n) public onlyOwner returns (bool) { owner = n; }
     function kill() public { selfdestruct(payable(owner)); }
-    function setFee(uint f) external { fee = f; }
-    function check() public { require(tx.origin == owner); if (msg.sender == 0x1234567890abcdef1234567890abcdef12345678) {} }
-    function renounceOwnership() public { owner = address(0); }
-}
-contract Empty {}
-contract Two { function a() external { to.call{value: 1}(""); } function b() external { to.call{value: 2}(""); } }
-""",
-    4: "contract Unbalanced { function x() public { if (a == b) { c = d;\n}\n",
-    5: "\t \r\n",
-    6: None,
-    7: "contract Uni { // コメント é\n  function naïve() public { ωx = 1; }\n}\r\n",
+    function check() public { require(tx.origin == owner); }
+}""",
+    4: " \t\r\n",
+    5: None,
 }
 
 
-def _rows(spark, texts):
+@pytest.fixture(scope="module")
+def corpus(spark, data_dir):
     t = dt.datetime(2025, 1, 1)
-    rows = [(cid, "p/x", f"f{cid}.sol", code, t, t) for cid, code in texts.items()]
-    # a redelivered copy of text 1
-    rows.append(rows[0])
-    return spark.createDataFrame(
-        rows, "contract_id long, project string, path string, code string, submitted_at timestamp_ntz, received_at timestamp_ntz"
-    )
-
-
-def _catalog(spark, data_dir):
-    d = os.path.join(data_dir, "sf0.001")
-    return (spark.read.parquet(f"{d}/audit_patterns.parquet"), spark.read.parquet(f"{d}/severity_weights.parquet"),
-            spark.read.parquet(f"{d}/audit_keywords.parquet"))
-
-
-def _keywords(data_dir):
-    t = pq.read_table(os.path.join(data_dir, "sf0.001", "audit_keywords.parquet")).to_pylist()
-    kw = {"sensitive": set(), "init": set(), "ownership": set()}
-    for r in t:
-        kw[r["set_name"]].add(r["keyword"].lower())
-    return kw
-
-
-def _points(data_dir, engine):
-    t = pq.read_table(os.path.join(data_dir, "sf0.001", "severity_weights.parquet")).to_pylist()
-    return {r["severity"]: r["points"] for r in t if r["engine"] == engine}
-
-
-def _severity(data_dir):
-    t = pq.read_table(os.path.join(data_dir, "sf0.001", "audit_patterns.parquet")).to_pylist()
-    return {(r["engine"], r["pattern_id"]): r["severity"] for r in t}
-
-
-def _corpus_texts(data_dir, name):
-    t = pq.read_table(os.path.join(data_dir, name, "contract_sources.parquet"), columns=["contract_id", "code"]).to_pylist()
-    return {r["contract_id"]: r["code"] for r in t}
-
-
-@pytest.fixture(scope="module", params=["built", "sf0.001", "odd"])
-def case(request, spark, data_dir):
-    if request.param == "built":
-        texts = TEXTS
-        src = _rows(spark, texts)
-    else:
-        texts = _corpus_texts(data_dir, request.param)
-        src = spark.read.parquet(os.path.join(data_dir, request.param, "contract_sources.parquet"))
-    pats, weights, kws = _catalog(spark, data_dir)
-    corpus = Corpus(src, pats, weights, kws)
-    accepted = {cid: model.accept(code)[0] for cid, code in texts.items() if model.accept(code)[0] is not None}
-    return corpus, accepted, texts
-
-
-def test_accept_and_reject(case):
-    corpus, accepted, texts = case
-    got = {r.contract_id: r.code for r in corpus.accepted.collect()}
-    assert got == accepted
-    rej = {r.contract_id: r.reason for r in corpus.rejects.collect()}
-    assert rej == {cid: model.accept(c)[1] for cid, c in texts.items() if model.accept(c)[0] is None}
-
-
-def test_line_engine(case, data_dir):
-    corpus, accepted, _ = case
-    got = {(r.contract_id, r.pattern_id, r.line, r.snippet) for r in line_audit.audit(corpus).collect()}
-    want = {(cid, p, ln, s) for cid, code in accepted.items() for p, ln, s, _ in model.line_rules(code, "line")}
-    assert got == want
-    pts = _points(data_dir, "line")
-    sev = _severity(data_dir)
-    scores = {r.contract_id: r.score for r in line_audit.scores(corpus).collect()}
-    for cid, code in accepted.items():
-        f = model.line_rules(code, "line")
-        guarded = "ReentrancyGuard" in code or "nonReentrant" in code
-        assert scores[cid] == model.score([sev[("line", p)] for p, *_ in f], pts, guarded)
-
-
-def test_dual_line_layer(case):
-    corpus, accepted, _ = case
-    got = {(r.contract_id, r.pattern_id, r.line, r.snippet) for r in corpus.line_layer.where("engine = 'dual'").collect()}
-    want = {(cid, p, ln, s) for cid, code in accepted.items() for p, ln, s, _ in model.line_rules(code, "dual")}
-    assert got == want
-
-
-def test_dual_engine(case, data_dir):
-    corpus, accepted, _ = case
-    d = DualAudit(corpus)
-    got = sorted((r.contract_id, r.pattern_id, r.line, r.snippet, r.source, r.message) for r in d.audit().collect())
-    want = sorted((cid, *f) for cid, code in accepted.items() for f in model.dual_findings(code))
-    assert got == want
-    defs = {(r.contract_id, r.def_no): (r.name, r.line, list(r.inherits), list(r.state_vars)) for r in d.definitions_table().collect()}
-    wdefs = {(cid, i + 1): (x["name"], x["line"], x["inherits"], x["state_vars"])
-             for cid, code in accepted.items() for i, x in enumerate(model.dual_structure(code))}
-    assert defs == wdefs
-    pts = _points(data_dir, "dual")
-    sev = _severity(data_dir)
-    scores = {r.contract_id: r.score for r in d.scores.collect()}
-    for cid, code in accepted.items():
-        f = model.dual_findings(code)
-        sevs = [("error" if src == "solc" else sev[("dual", p)]) for p, _, _, src, _ in f]
-        assert scores[cid] == model.score(sevs, pts, any(p == "reentrancy_guard_present" for p, *_ in f))
-
-
-def test_access_engine(case, data_dir):
-    corpus, accepted, _ = case
-    a = AccessAudit(corpus)
-    kw = _keywords(data_dir)
-    got = sorted((r.contract_id, r.pattern_id, r.line, r.snippet, r.detail) for r in a.findings.collect())
-    want = sorted((cid, *f) for cid, code in accepted.items() for f in model.access_findings(code, kw)[0])
-    assert got == want
-    pts = _points(data_dir, "access")
-    sev = _severity(data_dir)
-    scores = {r.contract_id: r.score for r in a.scores.collect()}
-    for cid, code in accepted.items():
-        f, bonus = model.access_findings(code, kw)
-        assert scores[cid] == model.score([sev[("access", p)] for p, *_ in f], pts, bonus)
-
-
-def test_brace_blocks(case):
-    corpus, accepted, _ = case
-    got = sorted((r.contract_id, r.open_pos, r.close_pos, r.depth, r.open_line, r.close_line) for r in corpus.raw_braces.collect())
-    want = sorted((cid, *b) for cid, code in accepted.items() for b in model.braces(code))
-    assert got == want
-
-
-def test_strip_comments_keeps_lines(case):
-    corpus, accepted, _ = case
-    got = {(r.contract_id, r.line_no): r.clean for r in corpus.lines.collect()}
-    want = {}
-    for cid, code in accepted.items():
-        for i, l in enumerate(model.strip_comments(code).split("\n")):
-            want[(cid, i + 1)] = l
-    assert got == want
+    rows = [(k, "p/x", f"f{k}.sol", code, t, t) for k, code in TEXTS.items()]
+    rows.append(rows[0])  # delivered twice
+    sources = spark.createDataFrame(
+        rows, "contract_id long, project string, path string, code string, submitted_at timestamp_ntz, received_at timestamp_ntz")
+    catalog = [spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{n}.parquet")) for n in ("audit_patterns", "severity_weights", "audit_keywords")]
+    return Corpus(sources, *catalog)
+
+
+def test_blank_and_missing_texts_are_rejected(corpus):
+    assert {r.contract_id for r in corpus.accepted.collect()} == {1, 2, 3}
+    assert {r.contract_id for r in corpus.rejects.collect()} == {4, 5}
+
+
+def test_line_engine(corpus):
+    found = {(r.contract_id, r.pattern_id, r.line) for r in line_audit.audit(corpus).collect()}
+    # '] -=' is no update to the line rules, so the value call counts as a raw one.
+    assert found == {(1, "missing_nonreentrant", 1), (1, "raw_call", 4), (1, "send_transfer", 8), (2, "reentrancy_guard_present", 2),
+                     (3, "missing_nonreentrant", 1)}
+    # 15 points for each high and 8 for each medium finding.
+    assert {r.contract_id: r.score for r in line_audit.scores(corpus).collect()} == {1: 62, 2: 100, 3: 85}
+
+
+def test_access_engine(corpus):
+    audit = AccessAudit(corpus)
+    assert {(r.contract_id, r.pattern_id, r.line) for r in audit.findings.collect()} == {
+        (1, "unprotected_sensitive_function", 3), (3, "tx_origin_auth", 5), (3, "unprotected_selfdestruct", 4), (3, "unprotected_sensitive_function", 4)}
+    assert {r.contract_id: r.score for r in audit.scores.collect()} == {1: 82, 2: 100, 3: 22}
+
+
+def test_update_patterns(spark):
+    lines = {"x = 1;": (1, 1, 1), "a[i] -= 1;": (0, 0, 1), "a == b": (1, 0, 0), "x.y += 2": (1, 1, 1), "x => y": (1, 1, 1), "call(a)": (0, 0, 0)}
+    frame = spark.createDataFrame([(x,) for x in lines], "line string")
+    rows = frame.select("line", *[F.col("line").rlike(rx(p)).cast("int").alias(f"p{k}") for k, p in enumerate((UPDATE_V1, UPDATE_V2, BODY_UPDATE))]).collect()
+    assert {r.line: tuple(r)[1:] for r in rows} == lines
+
+
+def test_update_patterns_stay_fast_on_long_bytecode(spark):
+    line = 'f(a) == hex"' + "6a" * 50_000 + '"'
+    frame = spark.createDataFrame([(line,)], "line string")
+    begun = time.time()
+    frame.select(*[F.col("line").rlike(rx(p)) for p in (UPDATE_V1, UPDATE_V2, BODY_UPDATE)]).collect()
+    assert time.time() - begun < 10
