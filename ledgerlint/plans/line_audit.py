@@ -45,6 +45,19 @@ def summary(corpus: Corpus) -> DataFrame:
     return scoring.summary(corpus.contracts, audit_findings(corpus), "line")
 
 
+def text_reuse(corpus: Corpus) -> DataFrame:
+    """Texts that several submissions share, with how many ids and projects have each, and its score.
+
+    Texts are compared by their SHA-256, so none is shuffled.
+    """
+    digests = corpus.texts.select("contract_id", F.sha2("code", 256).alias("digest"))
+    shared = digests.join(corpus.contracts, "contract_id").groupBy("digest").agg(
+        F.min("contract_id").alias("first_id"), F.count("*").alias("ids"), F.countDistinct("project").alias("projects"),
+        F.min("received_at").alias("first_received")).where("ids > 1")
+    scored = scores(corpus).select(F.col("contract_id").alias("first_id"), "score", "risk_label")
+    return shared.drop("digest").join(scored, "first_id")
+
+
 def range_join_check(corpus: Corpus) -> DataFrame:
     """Call-before-update hits by an explicit range join of value-call lines with update_v1 lines.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import scoring
@@ -14,6 +14,21 @@ from .access_audit import AccessAudit
 from .corpus import Corpus
 from .dual_audit import DualAudit
 
+# Patterns of the line engine and the dual engine's name for the same rule.
+SAME_RULE = {
+    "raw_call": "raw_call_no_guard",
+    "loop_external": "loop_external_call",
+    "delegatecall": "delegatecall_usage",
+    "fallback_logic": "complex_fallback",
+}
+
+
+def _without_counterpart(own: str, other: str, names: dict[str, str]) -> Column:
+    """The pattern ids in ``own`` that ``other`` has neither under the same id nor under that of ``names``."""
+    renamed = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.array_sort(F.filter(own, lambda p: ~F.array_contains(other, p)
+                                 & ~F.coalesce(F.array_contains(other, F.try_element_at(renamed, p)), F.lit(False))))
+
 
 class Audits:
     """The three audits of one corpus, sharing its tables."""
@@ -163,6 +178,20 @@ class Audits:
         r = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         return r.select("engine", F.col("rank").cast("int"), "contract_id", "project", "path", "score", "findings")
 
+    def engine_disagreement(self) -> DataFrame:
+        """Contracts that the line and dual engines label differently, with the patterns only one of them found."""
+        scores = [s.select("contract_id", F.col("score").alias(f"{e}_score"), F.col("risk_label").alias(f"{e}_label"))
+                  for e, s in (("line", line_audit.scores(self.corpus)), ("dual", self.dual.scores))]
+        differ = scores[0].join(scores[1], "contract_id").where("line_label <> dual_label")
+        found = [f.groupBy("contract_id").agg(F.collect_set("pattern_id").alias(e))
+                 for e, f in (("line", line_audit.audit_findings(self.corpus)), ("dual", self.dual.findings))]
+        none = F.array().cast("array<string>")
+        j = differ.join(found[0], "contract_id", "left").join(found[1], "contract_id", "left").select(
+            *differ.columns, *[F.coalesce(e, none).alias(e) for e in ("line", "dual")])
+        return j.select(
+            *differ.columns, _without_counterpart("line", "dual", SAME_RULE).alias("line_only"),
+            _without_counterpart("dual", "line", {d: n for n, d in SAME_RULE.items()}).alias("dual_only"))
+
     def result_documents(self) -> DataFrame:
         """One JSON result document per contract and engine: findings in report order, summary, score, extras."""
         c = self.corpus

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from . import session
 from .operators import tree as tree_ops
-from .plans import latest, line_audit, samples
+from .plans import history, latest, line_audit, samples
 from .plans.access_audit import AccessAudit
 from .plans.corpus import Corpus
 from .plans.dual_audit import DualAudit
@@ -138,6 +138,11 @@ def line_scores(spark, folder):
     return line_audit.scores(_corpus(spark, folder))
 
 
+def text_reuse(spark, folder):
+    """Texts submitted under several ids, with their line score."""
+    return line_audit.text_reuse(_corpus(spark, folder))
+
+
 def range_join_check(spark, folder):
     return line_audit.range_join_check(_corpus(spark, folder))
 
@@ -335,6 +340,21 @@ def worst_contracts(spark, folder):
     return _audits(spark, folder).worst_contracts(100)
 
 
+def engine_disagreement(spark, folder):
+    """Contracts that the line and dual engines give different risk labels."""
+    return _audits(spark, folder).engine_disagreement()
+
+
+def finding_lifetimes(spark, folder):
+    """When each weakness appeared in a project file, and when a later version fixed it."""
+    return history.finding_lifetimes(_audits(spark, folder))
+
+
+def remediation_plan(spark, folder):
+    """Per project, the weaknesses of its current files by the score points they cost."""
+    return history.remediation_plan(_audits(spark, folder))
+
+
 def result_documents(spark, folder):
     return _audits(spark, folder).result_documents()
 

@@ -9,6 +9,15 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Where a stream finds a table's files, be the table one file or a folder of part files.
+
+    File streams take a single file only as a pattern; this one matches
+    nothing but the table.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
 def contract_sources(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "contract_sources")
 

@@ -67,5 +67,5 @@ def stream_audit(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
     work = session.work_dir(spark, "stream_audit")
     job = AuditStream(spark, f"{work}/out", tables.audit_patterns(spark, folder), tables.severity_weights(spark, folder))
-    job.run(folder, f"{work}/checkpoint", "contract_sources.parquet")
+    job.run(tables.stream_path(folder, "contract_sources"), f"{work}/checkpoint")
     return job.result().select(*[F.col(f.name) for f in FINDINGS.fields])

@@ -56,5 +56,5 @@ def stream_compiler_ingest(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
     work = session.work_dir(spark, "stream_compiler_ingest")
     job = CompilerStream(spark, f"{work}/out", tables.contract_sources(spark, folder))
-    job.run(folder, f"{work}/checkpoint", "compiler_outputs.parquet")
+    job.run(tables.stream_path(folder, "compiler_outputs"), f"{work}/checkpoint")
     return job.result()

@@ -47,5 +47,5 @@ def stream_sample_requests(spark: SparkSession, folder: str) -> DataFrame:
         tables.severity_weights(spark, folder), tables.audit_keywords(spark, folder),
     ).checkpoint(eager=True)
     job = SampleStream(spark, f"{work}/out", results)
-    job.run(folder, f"{work}/checkpoint", "sample_requests.parquet")
+    job.run(tables.stream_path(folder, "sample_requests"), f"{work}/checkpoint")
     return job.result()
