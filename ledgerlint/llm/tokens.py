@@ -28,6 +28,15 @@ class _Letters(dict):
         return self[code]
 
 
+def _stands_alone(word: str) -> bool:
+    """Whether a word is made of letters that a tokenizer prepares one by one, as one piece.
+
+    That holds for ASCII and Latin-1. Beyond them a letter may become a letter
+    and a mark, which ends the piece, or join the letter before it.
+    """
+    return word.isalpha() and (word.isascii() or max(word) <= "\xff")
+
+
 class WordEncoder:
     """Encodes texts word by word with a ``tokenizers`` model, each distinct word once.
 
@@ -62,12 +71,12 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _learn_words(self, words: list[str]) -> None:
-        """Learn words that follow a space. Runs of letters are one piece to the tokenizer, so they go straight to its merges."""
+        """Learn words that follow a space. Runs of Latin letters are one piece to the tokenizer, so they go straight to its merges."""
         known, others, merge = self.after_space, [], self.tokenizer.model.tokenize
         for word in words:
             stop = self.stops.get(word[-1], b"")
             letters = word[:-1] if stop else word
-            if not letters.isalpha():
+            if not _stands_alone(letters):
                 others.append(word)
                 continue
             ids = known.get(letters)

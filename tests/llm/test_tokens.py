@@ -12,7 +12,9 @@ from ledgerlint.llm.token_planes import BLOCK_IDS, read_token_planes, write_toke
 from ledgerlint.llm.tokens import WordEncoder
 
 ODD = ["", " ", "  ", "a ", " a  b", "a\n \nb", "\n\n a b", "İstanbul ΑΣ ΑΣ.", "don't it's 12,5 a1 ²x", "tab\t tab", "a <|endoftext|>b", "日本語 テスト。",
-       "ß ẞ, ﬁ ǅ", "a\x1cb \x1c c", "\u0301a b\u0301 \u0301", "end. . ... ?! hi?! ", "a\x85b \x85 c\xa0 d", "नमस्ते, x"]
+       "ß ẞ, ﬁ ǅ", "a\x1cb \x1c c", "\u0301a b\u0301 \u0301", "end. . ... ?! hi?! ", "a\x85b \x85 c\xa0 d", "नमस्ते, x",
+       "in \u0130stanbul", "\u092f\u0939 \u0938\u095c\u0915.", "a \u1112\u1161\u11ab\u1100\u116e\u11a8 b", "ΑΣ ΟΔΟΣ Москва café",
+       " ".join(f"x{chr(c)}y {chr(c)}" for c in range(0x80, 0x250))]
 
 
 def _path(name):
