@@ -42,7 +42,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into token pieces and pack them into training sequences."""
+    """Cut the documents into token pieces and pack them, tokens included, into training sequences."""
     return queries.packed_pieces(docs)
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``folder``; return the packed pieces."""
+    """Apply all stages to the table ``documents`` in ``folder``; return the packed pieces with their tokens."""
     docs, written = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
         done = ScratchTables(spark, name.replace(" ", "-"))

@@ -12,7 +12,7 @@ from ledgerlint.llm import exact_dedup, line_dedup, packing, simhash, token_plan
 from ledgerlint.llm.decontaminate import benchmark_overlap
 from ledgerlint.llm.labelled_pages import labelled_pages
 from ledgerlint.llm.main_text import MainTextModel, extract_main_text, fit_main_text
-from ledgerlint.llm.shared import new_folder
+from ledgerlint.llm.shared import checkpointed, new_folder
 
 #: Which of a group of equal texts stays, and the digest of each text (DuckDB).
 EXACT_GROUPS_SQL = """
@@ -64,17 +64,28 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Documents cut into token pieces and packed into sequences of ``SEQUENCE_TOKENS``."""
+def _measured_pieces(docs: DataFrame) -> DataFrame:
+    """Documents cut into token pieces for sequences of ``SEQUENCE_TOKENS``, with the length of each."""
     pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, length=SEQUENCE_TOKENS, carry=["doc_id"])
-    measured = pieces.select("doc_id", F.col("piece").cast("int").alias("piece"), "start",
-                             (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(measured, packing.Limits(SEQUENCE_TOKENS))
+    return pieces.select("doc_id", F.col("piece").cast("int").alias("piece"), "start",
+                         (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Documents cut into token pieces and packed into sequences; ``ids`` has the tokens, 4 bytes each.
+
+    Only the lengths are packed, so that no task holds the tokens of a whole lot.
+    """
+    pieces = checkpointed(_measured_pieces(docs).withColumn("row", F.monotonically_increasing_id()))
+    places = packing.pack(pieces.select("row", "length"), packing.Limits(SEQUENCE_TOKENS))
+    return pieces.join(places.drop("length"), "row").drop("row")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(_table(spark, folder, "documents"))
+    """Where each piece of each document lies in the training sequences, and the checksum of its tokens."""
+    pieces = _measured_pieces(_table(spark, folder, "documents"))
+    measured = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(measured, packing.Limits(SEQUENCE_TOKENS))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

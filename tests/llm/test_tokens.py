@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlint.llm.packing import Limits, best_fit, cut_pieces, pack
 from ledgerlint.llm.separator_scan import count_tokens
 from ledgerlint.llm.token_planes import BLOCK_IDS, read_token_planes, write_token_planes
@@ -63,6 +64,17 @@ def test_packing_keeps_every_token_within_limits(spark):
         assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))] and sum(n for _, n in own) <= 64
 
 
+def test_packed_sequences_hold_the_tokens_of_the_texts(spark):
+    docs = list(enumerate([*ODD, None, "word " * 3000]))
+    rows = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(docs, "doc_id long, text string"), "").collect()
+    sequences, texts = {}, {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        sequences[r.sequence_id] = sequences.get(r.sequence_id, b"") + bytes(r.ids)
+    for r in sorted(rows, key=lambda r: r.piece):
+        texts[r.doc_id] = texts.get(r.doc_id, b"") + sequences[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)]
+    assert [texts[i] for i, _ in docs] == [x.tobytes() for x in _ids("byte_bpe_50k.json", [t for _, t in docs], 2)]
+
+
 def test_best_fit_holds_all_three_limits():
     draw = np.random.default_rng(2)
     lengths = sorted(draw.integers(1, 100, 2000).tolist(), reverse=True)
