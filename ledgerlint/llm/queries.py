@@ -8,8 +8,10 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.llm import exact_dedup, line_dedup, packing, simhash, token_planes, toxicity, url_filter
+from ledgerlint.llm import exact_dedup, line_dedup, packing, secret_scan, simhash, token_planes, toxicity, url_filter
+from ledgerlint.llm.cross_tokenizer import align_tokenizers
 from ledgerlint.llm.decontaminate import benchmark_overlap
+from ledgerlint.llm.hard_negatives import mine_hard_negatives
 from ledgerlint.llm.labelled_pages import labelled_pages
 from ledgerlint.llm.main_text import MainTextModel, extract_main_text, fit_main_text
 from ledgerlint.llm.shared import checkpointed, new_folder
@@ -135,3 +137,58 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their pairings are in the corpus."""
+    aligned = align_tokenizers(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                               tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
+
+
+#: Each anchor's hard negatives (DuckDB), by comparing all rows.
+HARD_NEGATIVES_SQL = """
+with whole as (
+  select vec_id as id, case when vec_id % 7 = 0 then (label + 1) % 10 else label end as label,
+         list_transform(embedding, lambda x: floor(256 * x::double)) as vector
+  from embeddings
+  where label is not null and embedding is not null and list_aggregate(list_transform(embedding, lambda x: isfinite(x) is true), 'bool_and')
+), scored as (
+  select a.id as anchor_id, b.id, a.label = b.label as same, list_inner_product(a.vector, b.vector)::bigint as score
+  from whole a join whole b on a.id % 100 = 0 and a.id <> b.id
+), positives as (
+  select anchor_id, id as positive_id, score as positive_score from scored where same
+  qualify row_number() over (partition by anchor_id order by score desc, id) <= 5
+)
+select anchor_id, positive_id, row_number() over nearest as rank, id as negative_id, positive_score, score as negative_score
+from positives join scored using (anchor_id)
+where not same and 30 * positive_score <= 100 * score and 100 * score <= 90 * positive_score
+window nearest as (partition by anchor_id, positive_id order by score desc, id)
+qualify rank <= 10
+"""
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For one embedding in a hundred: its closest rows of the same label, and for each the closest others within a score window.
+
+    Components are scaled to whole numbers. One row in seven takes the next
+    label, which stands for the noise of real labels.
+    """
+    rows = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        # Not rounded to a whole number type, so that null and non-finite components stay what they are.
+        F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256))).alias("vector"))
+    return mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other random strings in each document: how many of each kind, and where."""
+    docs = _table(spark, folder, "documents")
+    ratios = secret_scan.fit_markov(secret_scan.labelled_strings(docs))
+    found = secret_scan.find_secrets(docs, ratios, carry=["doc_id"])
+    by_rule = F.filter("secrets", lambda s: s.kind != "random")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
+                        F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
