@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from ledgerlint.llm.shared import ScratchTables, checkpointed
 from ledgerlint.llm.tokens import tokenizer_definition
 
-#: Words a worker remembers at most; it then starts afresh. About 250 MB.
-WORDS_KEPT = 500_000
-#: Texts are aligned, and their pairs of ids looked up, in lots of about this many characters.
-LOT_CHARS = 16_000_000
+#: A worker remembers this many words, and as many older ones, which it forgets unless they come again. About 160 MB.
+WORDS_KEPT = 200_000
+#: Texts are aligned in parts of about this many characters, and their pairs of ids looked up in lots of this many.
+PART_CHARS, LOT_CHARS = 1_000_000, 5_000_000
 #: New words are encoded together in runs of about this many.
 RUN_WORDS = 4_000
 #: A pair of ids in one number: the first tokenizer's id above these bits, the second's in them.
@@ -72,6 +72,7 @@ class Aligner:
         self.a_length = np.array([len(b) for b in self.a_bytes])
         self.b_length = np.array([len(b) for b in self.b_bytes])
         self.known: dict[str, tuple[int, int, bytes, bytes] | None] = {}
+        self.older: dict[str, tuple[int, int, bytes, bytes] | None] = {}
         self.uneven = re.compile(r" (?!\S)")
         self.cut = re.compile(r"(?<=\S)(?= +[^ ])")
 
@@ -142,10 +143,12 @@ class Aligner:
     def align(self, texts: list[str]) -> list[tuple[int, int, bytes, bytes]]:
         """For each text: how many tokens either side has, its groups, and its links as pairs of ids, 8 bytes each."""
         split = [self.words(t) if t else [] for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = {w for words in split for w in words}
+        if len(self.known) > WORDS_KEPT:
+            self.known, self.older = {}, self.known
+        new = set().union(*split) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
         run = []
         for word in new:
             if word.endswith(" ") or not word:  # the last of a text: nothing may follow
@@ -174,45 +177,57 @@ ALIGNED = ("id long, n_a long, n_b long, n_groups long, n_links long, groups str
            "pairs array<long>, met array<long>")
 
 
+def packed_places(places: np.ndarray) -> bytes:
+    """32-bit numbers as four planes of bytes, of which the upper ones are mostly zeros and compress well."""
+    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked_places(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _aligned_lots(batches, aligner: Aligner, digest: bool):
     """Rows of ``ALIGNED``: ``places`` has each link's place in the list of the lot's distinct pairs, which the lot's first row holds."""
     partition, lots = TaskContext.get().partitionId(), 0
+    types = [*[pa.int64()] * 5, pa.string(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    names = [c.split()[0] for c in ALIGNED.split(", ")]
+
+    def rows(ids, texts):
+        for key, (n_a, n_b, groups, links) in zip(ids, aligner.align(texts)):
+            shown = (sha256(groups).hexdigest() if groups else "") if digest else groups.decode()
+            yield key, n_a, n_b, groups.count(b";") + 1 if groups else 0, len(links) // 8, shown, links
 
-    def lot(ids, texts):
+    def lot(held):
         nonlocal lots
-        found = aligner.align(texts)
-        codes = np.frombuffer(b"".join(f[3] for f in found), "<i8")
+        *columns, links = zip(*held)
+        codes = np.frombuffer(b"".join(links), "<i8")
         pairs, place, met = np.unique(codes, return_inverse=True, return_counts=True)
         often = np.argsort(-met, kind="stable")  # frequent pairs first: small numbers pack well
         rank = np.empty(len(often), "<u4")
         rank[often] = np.arange(len(often))
-        place, sizes = rank[place], [len(f[3]) // 8 for f in found]
-        bounds = np.cumsum([0] + sizes).tolist()
-        groups = [f[2] for f in found]
-        first = [None] * (len(ids) - 1)
-        columns = [
-            ids, [f[0] for f in found], [f[1] for f in found], [g.count(b";") + 1 if g else 0 for g in groups], sizes,
-            [(sha256(g).hexdigest() if g else "") if digest else g.decode() for g in groups],
-            [place[i:j].tobytes() for i, j in zip(bounds, bounds[1:])], [partition << 32 | lots] * len(ids),
-            [pairs[often], *first], [met[often], *first],
-        ]
+        place, bounds = rank[place], np.cumsum((0, *columns[4])).tolist()
+        first = [None] * (len(held) - 1)
+        columns += [[packed_places(place[i:j]) for i, j in zip(bounds, bounds[1:])], [partition << 32 | lots] * len(held),
+                    [pairs[often], *first], [met[often], *first]]
         lots += 1
-        types = [*[pa.int64()] * 5, pa.string(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        names = [c.split()[0] for c in ALIGNED.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    ids, texts, chars = [], [], 0
+    held, ids, texts, chars, so_far = [], [], [], 0, 0
     for batch in batches:
         for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
             text = text.as_py() or ""
             ids.append(key)
             texts.append(text)
             chars += len(text)
-            if chars >= LOT_CHARS:
-                yield lot(ids, texts)
-                ids, texts, chars = [], [], 0
-    if ids:
-        yield lot(ids, texts)
+            if chars >= min(PART_CHARS, LOT_CHARS):
+                held += rows(ids, texts)
+                ids, texts, so_far, chars = [], [], so_far + chars, 0
+                if so_far >= LOT_CHARS:
+                    yield lot(held)
+                    held, so_far = [], 0
+    held += rows(ids, texts)
+    if held:
+        yield lot(held)
 
 
 def _count_links(rows: pa.Table, pairs: pa.Table) -> pa.Table:
@@ -220,10 +235,13 @@ def _count_links(rows: pa.Table, pairs: pa.Table) -> pa.Table:
     place = pairs.column("place").to_numpy()
     count, best = np.zeros(len(place), np.int64), np.zeros(len(place), bool)
     count[place], best[place] = pairs.column("count").to_numpy(), pairs.column("best").to_numpy()
-    links = [np.frombuffer(p.as_py(), "<u4") for p in rows.column("places")]
+    n_best, count_sum = [], []
+    for places in rows.column("places"):
+        at = unpacked_places(places.as_py())
+        n_best.append(int(best[at].sum()))
+        count_sum.append(int(count[at].sum()))
     rows = rows.drop_columns(["places", "lot"])
-    rows = rows.append_column("n_best", pa.array([int(best[at].sum()) for at in links], pa.int64()))
-    return rows.append_column("count_sum", pa.array([int(count[at].sum()) for at in links], pa.int64()))
+    return rows.append_column("n_best", pa.array(n_best, pa.int64())).append_column("count_sum", pa.array(count_sum, pa.int64()))
 
 
 def align_tokenizers(docs: DataFrame, byte_level_path: str, piece_path: str, id_column: str = "doc_id",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.decontaminate import words_of
-from ledgerlint.llm.shared import map_texts
+from ledgerlint.llm.shared import ScratchTables, map_texts
 
 #: Labelled texts that a model is fitted on at most, taken by the hash of their text.
 SAMPLE_ROWS = 10_000
@@ -22,8 +21,8 @@ SUPPORT = 3
 #: Standard deviations from chance at which a term tells the classes apart.
 TELLING = 5.0
 VOTERS = 400
-#: How often a given label is taken to be right.
-LABEL_ACCURACY = 0.99
+#: How often a given label is taken to be right at first, and at most.
+LABEL_ACCURACY, LABEL_CEILING = 0.9, 0.99
 FEATURES = 3000
 
 
@@ -38,21 +37,23 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) ->
     Each voter votes on a row of either class with a rate of its own, and
     abstains from the others, which says nothing about them. The
     rates and the share of the class are estimated by expectation-maximisation.
-    The given label is a voter too, of the known accuracy ``LABEL_ACCURACY``,
-    which ties the two classes to its meaning. Voters that agree beyond what their rates
+    The given label is a voter too. It starts with the accuracy ``LABEL_ACCURACY``,
+    which ties the two classes to its meaning; how often it is right in each class is then estimated like the rates. Voters that agree beyond what their rates
     explain (a word and its beginning, say) share one voice: each counts for one over
     the sum of its correlations, taken within the classes.
     """
     belief = np.where(labels == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
-    told = np.log(belief / (1 - belief))
     for _ in range(rounds):
         share = belief.mean().clip(1e-3, 1 - 1e-3)
         rates = [((votes * w[:, None]).sum(axis=0) + 0.1) / (w.sum() + 1) for w in (belief, 1 - belief)]
+        # How often rows of either class carry the label 1.
+        told = [np.clip(((labels == 1) * w).sum() / (w.sum() + 1e-9), 1 - LABEL_CEILING, LABEL_CEILING) for w in (belief, 1 - belief)]
+        label = np.where(labels == 1, np.log(told[0] / told[1]), np.log((1 - told[0]) / (1 - told[1])))
         rest = votes - belief[:, None] * rates[0] - (1 - belief)[:, None] * rates[1]
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         voices = 1 / np.abs((rest.T @ rest) / spread / spread[:, None]).clip(0.05, 1).sum(axis=0).clip(1)
         for_one = np.log(rates[0] / rates[1]) * voices
-        odds = told + np.log(share / (1 - share)) + votes @ for_one
+        odds = label + np.log(share / (1 - share)) + votes @ for_one
         new = 1 / (1 + np.exp(-odds.clip(-30, 30)))
         if np.abs(new - belief).max() < 1e-4:
             return new
@@ -90,34 +91,33 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def fit_sample(rows: Iterable[tuple[set[bytes], int]]) -> ToxicityModel:
-    """Fit a model on texts, given as the set of their distinct words and their label."""
-    number: dict[bytes, int] = {}
-    texts, labels = [], []
-    for words, label in rows:
-        texts.append(np.fromiter((number.setdefault(t, len(number)) for t in terms(words)), np.int32))
-        labels.append(label)
-    if not texts:
+def fit_sample(names: list[bytes], found: list[np.ndarray], labels: np.ndarray, voters: int) -> ToxicityModel:
+    """Fit a model on texts, each given as the places in ``names`` of the terms it has; the first ``voters`` names vote."""
+    if not len(found):
         return ToxicityModel({}, -30.0)
-    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    term, labels, names = np.concatenate(texts), np.array(labels), list(number)
-    # How far a term's count among the texts labelled 1 lies from chance, in standard deviations.
-    seen, ones, rate = np.bincount(term, minlength=len(names)), np.bincount(term[labels[text] == 1], minlength=len(names)), labels.mean()
-    gain = np.where(seen >= SUPPORT, (ones - rate * seen) / np.sqrt(seen * rate * (1 - rate) + 1e-9), 0)
-    telling = sorted(np.flatnonzero(np.abs(gain) >= TELLING).tolist(), key=lambda k: (-abs(gain[k]), names[k]))[:FEATURES]
-
-    def presence(chosen: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        column = np.full(len(names), -1)
-        column[chosen] = np.arange(len(chosen))
-        found = column[term] >= 0
-        return text[found], column[term[found]]
-
-    voters = [k for k in telling if gain[k] > 0][:VOTERS]
-    votes = np.zeros((len(texts), len(voters)), np.float32)
-    votes[presence(voters)] = 1
+    text, term = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found).astype(np.int64)
+    votes = np.zeros((len(found), voters), np.float32)
+    votes[text[term < voters], term[term < voters]] = 1
     belief = posterior_labels(votes, labels)
-    weights, bias = _fit_linear(*presence(telling), len(texts), len(telling), belief)
-    return ToxicityModel({names[k]: w for k, w in zip(telling, weights.tolist())}, bias)
+    weights, bias = _fit_linear(text, term, len(found), len(names), belief)
+    return ToxicityModel(dict(zip(names, weights.tolist())), bias)
+
+
+def telling_terms(sample: DataFrame) -> tuple[list[bytes], int]:
+    """The terms that tell the classes of ``sample`` (``label``, ``terms``) apart best, and how many of them vote for class 1.
+
+    They are counted in Spark. At most ``FEATURES`` reach the driver, the voters first.
+    """
+    size = sample.agg(F.count("*").alias("n"), F.avg("label").alias("rate")).first()
+    rate = size.rate or 0.0
+    counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("ones"))
+    # How far a term's count among the texts labelled 1 lies from chance, in standard deviations.
+    gain = (F.col("ones") - rate * F.col("seen")) / F.sqrt(F.col("seen") * (rate * (1 - rate)) + 1e-9)
+    best = counts.where(F.col("seen") >= SUPPORT).select("term", gain.alias("gain")).where(F.abs("gain") >= TELLING)
+    rows = best.orderBy(F.desc(F.abs("gain")), "term").limit(FEATURES).collect()
+    voters = [bytes(r.term) for r in rows if r.gain > 0][:VOTERS]
+    chosen = set(voters)
+    return voters + [t for t in (bytes(r.term) for r in rows) if t not in chosen], len(voters)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -125,22 +125,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """Fit a model on documents that ``labels`` marks 0 or 1.
 
     At most ``sample_rows`` labels are used, in the order of a hash of their
-    ids; only those documents are read, and what reaches the driver of each is
-    its set of distinct words. Voters are words (a lexicon) and beginnings of
+    ids, and only those documents are read. Voters are words (a lexicon) and beginnings of
     words (patterns) that occur mostly in texts labelled 1. The label model
     weighs their votes, and the classifier learns its posterior labels from the
-    terms that tell the classes apart. Null labels and ids are left out; without
-    any labelled text, every score is close to 0.
+    terms that tell the classes apart. The driver gets those terms, and for each
+    text which of them it has, so its memory has a bound however many different words
+    the texts hold. Null labels and ids are left out; without
+    any labelled text, every score is close to 0. An id that several documents
+    or labels have counts once for each pair of them.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna()
     chosen = known.orderBy(F.xxhash64("id"), "id", "label").limit(sample_rows)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
 
     def start():
-        return lambda found: [pa.array([list(set(words_of(t.as_py()))) for t in found.cast(pa.binary())], pa.list_(pa.binary()))]
+        return lambda found: [pa.array([list(terms(set(words_of(t.as_py())))) for t in found.cast(pa.binary())], pa.list_(pa.binary()))]
+
+    tables = ScratchTables(docs.sparkSession, "toxicity-sample")
+    sample = tables.keep(map_texts(texts, "text", "terms array<binary>", start, ["label"]))
+    names, voters = telling_terms(sample)
+    place = {name: k for k, name in enumerate(names)}
+
+    def look_up(batches):
+        for batch in batches:
+            found = [sorted(place[t] for t in row if t in place) for row in batch.column("terms").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.int32()))], names=["label", "found"])
 
-    rows = map_texts(texts, "text", "words array<binary>", start, ["label"])
-    return fit_sample((set(map(bytes, r.words)), r.label) for r in rows.toLocalIterator())
+    rows = sample.select("label", "terms").mapInArrow(look_up, "label int, found array<int>").toArrow().to_pydict()
+    tables.close()
+    return fit_sample(names, [np.array(f, np.int64) for f in rows["found"]], np.array(rows["label"]), voters)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", carry: list[str] | None = None) -> DataFrame:

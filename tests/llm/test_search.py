@@ -22,8 +22,7 @@ def nearest(rows, anchors, positives, negatives, window):
     return out
 
 
-@pytest.mark.parametrize("leaf", [4, 1024])
-def test_hard_negatives_match_brute_force(spark, leaf):
+def test_hard_negatives_match_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = [(k, int(draw.integers(3)), draw.integers(-3, 9, 5).astype(float).tolist()) for k in range(300)]
     rows += [(k, k % 2, [4.0, 4.0, 4.0, 4.0, 4.0]) for k in range(300, 360)]  # one vector many times
@@ -32,24 +31,25 @@ def test_hard_negatives_match_brute_force(spark, leaf):
     anchors = {0, 7, 300, 301, 405, 406, 407, 408}
     table = spark.createDataFrame([(*r, "x") for r in rows], "id long, label int, vector array<double>, score string")
     mine = lambda t: {tuple(r) for r in mine_hard_negatives(t, F.col("id").isin(*anchors), 4, 6, (20, 95)).collect()}
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(hard_negatives, "LEAF_ROWS", leaf)
-        patch.setattr(hard_negatives, "FAN_OUT", 3)
-        tree = hard_negatives.PackedTree(np.arange(50), np.zeros(50, int), draw.normal(size=(50, 3)))
-        assert sorted(tree.ids.tolist()) == list(range(50))
-        # Python workers see the module's own sizes; the same search runs here with small nodes.
-        whole = [r for r in rows[:360]]
-        tree = hard_negatives.PackedTree(*(np.array(c) for c in zip(*whole)))
-        for a in (0, 7, 300):
-            own = whole[a]
-            found = tree.search(a, own[1], np.array(own[2]), False, np.array([-9.0, 10.0]), np.array([30.0, 60.0]), 5)
-            scored = sorted((-float(np.dot(own[2], v)), k) for k, label, v in whole if label != own[1])
-            for (ids, scores), low, high in zip(found, (-9, 10), (30, 60)):
-                assert list(zip((-scores).tolist(), ids.tolist())) == [s for s in scored if low <= -s[0] <= high][:5]
     assert mine(table) == nearest(rows, anchors, 4, 6, (20, 95))
     assert mine(table.limit(0)) == set()
 
 
+def test_small_nodes_find_the_same_rows(monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 4)
+    monkeypatch.setattr(hard_negatives, "FAN_OUT", 3)
+    draw = np.random.default_rng(4)
+    labels, vectors = draw.integers(0, 3, 300), draw.integers(-3, 9, (300, 5)).astype(float)
+    vectors[250:] = 4.0
+    tree = hard_negatives.PackedTree(np.arange(300), labels, vectors)
+    assert sorted(tree.ids.tolist()) == list(range(300))
+    for a in (0, 7, 299):
+        found = tree.search(a, labels[a], vectors[a], False, np.array([-9.0, 10.0]), np.array([30.0, 60.0]), 5)
+        scored = sorted((-float(vectors[k] @ vectors[a]), k) for k in np.flatnonzero(labels != labels[a]).tolist())
+        for (ids, scores), low, high in zip(found, (-9, 10), (30, 60)):
+            assert list(zip((-scores).tolist(), ids.tolist())) == [s for s in scored if low <= -s[0] <= high][:5]
+
+
 def test_hard_negative_query_matches_its_sql(spark, data_dir):
     found = {tuple(r) for r in queries.hard_negatives(spark, f"{data_dir}/sf0.01").collect()}
     db = duckdb.connect()
