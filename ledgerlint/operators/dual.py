@@ -73,19 +73,21 @@ def functions(defs: DataFrame, braces: DataFrame, texts: DataFrame) -> DataFrame
         vis.alias("visibility"),
         sig.contains("payable").alias("payable"),
         mods.alias("modifiers"),
+        search(sig, r"\bview\b").alias("is_view"),
         (F.col("body_start") + F.col("m_end") - 1).cast("int").alias("open_pos"),
     )
     return with_bodies(f, "open_pos", braces, texts, "fbody").drop("open_pos")
 
 
 def body_lines(fns: DataFrame) -> DataFrame:
-    """LF pieces of each function body with call / value / update flags and the last call piece."""
+    """LF pieces of each function body with call / value / update flags, their first word and the last call piece."""
     x = fns.select("contract_id", "def_no", "fn_no", "line", F.posexplode(F.split("fbody", "\n", -1)).alias("i", "piece"))
     x = x.select(
         "contract_id", "def_no", "fn_no", "line", "i",
         search("piece", CALL).alias("is_call"),
         search("piece", VALUE_CALL).alias("has_value"),
         (search("piece", BODY_UPDATE) & ~search("piece", BODY_UPDATE_EXCLUDE)).alias("is_update"),
+        F.regexp_extract("piece", rx(r"\w+"), 0).alias("word"),
     ).where("is_call or is_update")
     w = Window.partitionBy("contract_id", "def_no", "fn_no")
     return x.withColumn("last_call", F.max(F.when(F.col("is_call"), F.col("i"))).over(w)).withColumn(
@@ -155,6 +157,58 @@ def snippet_lookup(fns: DataFrame, calls: DataFrame, lines: DataFrame) -> DataFr
     return wanted.join(snip, ["contract_id", "_l"])
 
 
+def sharing_functions(callers: DataFrame, quotes: DataFrame, state_vars: DataFrame, definition: list[str], function: str) -> DataFrame:
+    """Functions open to re-entry through another one that shares a state variable with them.
+
+    ``callers`` are the functions with external calls, ``quotes`` the lines
+    (``_s``) that speak for each: its own and those of its calls. A function
+    shares state when one of its lines holds the name of a variable in
+    ``state_vars``. The result has the sharing functions without a guard of
+    definitions with two sharing functions or more, and ``shared``, which says how many others there are.
+    """
+    per_fn = quotes.groupBy(*definition, function).agg(F.collect_list("_s").alias("snips"))
+    f = callers.join(per_fn, [*definition, function]).join(state_vars, definition)
+    f = f.where(F.exists("state_vars", lambda v: F.exists("snips", lambda s: s.contains(v))))
+    f = f.withColumn("n_sharing", F.count("*").over(Window.partitionBy(*definition)))
+    return f.where((F.col("n_sharing") >= 2) & ~F.col("nr")).withColumn("shared", F.concat(
+        F.lit("function "), F.col("name"), F.lit("() — shares state with "), (F.col("n_sharing") - 1).cast("string"),
+        F.lit(" other external-calling function(s)")))
+
+
+def declared_variables(defs: DataFrame) -> DataFrame:
+    """State variables of each definition: names before a ``;`` or ``=`` outside all inner braces.
+
+    Columns: contract_id, def_no, variable. Names inside functions, structs
+    and other blocks don't count, whatever they are called.
+    """
+    x = defs.select("contract_id", "def_no", F.split("body", "[{}]", -1).alias("pieces"),
+                    F.regexp_extract_all("body", F.lit("[{}]"), 0).alias("braces"))
+    steps = F.concat(F.array(F.lit(0)), F.transform("braces", lambda b: F.when(b == "{", 1).otherwise(-1)))
+    x = x.select("contract_id", "def_no", F.posexplode(F.arrays_zip("pieces", steps.alias("step"))).alias("i", "z"))
+    so_far = Window.partitionBy("contract_id", "def_no").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside = x.withColumn("depth", F.sum("z.step").over(so_far)).where("depth = 0")
+    names = F.regexp_extract_all("z.pieces", F.lit(rx(r"\b(\w++)\s*+(?:;|=(?![=>]))")), 1)
+    return outside.select("contract_id", "def_no", F.explode(names).alias("variable")).distinct()
+
+
+def read_only_reentrancy(defs: DataFrame, fns: DataFrame, pieces: DataFrame) -> DataFrame:
+    """View functions that may read a state variable before another function has updated it.
+
+    The update comes after an external call, so whoever is called sees the old
+    value, a guard on the writer notwithstanding. Columns: contract_id,
+    def_no, fn_no, variable, name and line of the view function, and writers,
+    the number of functions that update the variable late.
+    """
+    written = pieces.where(F.col("is_update") & (F.col("i") > F.col("last_call"))).select(
+        "contract_id", "def_no", "fn_no", F.col("word").alias("variable")).distinct()
+    key = ["contract_id", "def_no", "variable"]
+    late = written.join(declared_variables(defs), key).groupBy(*key).agg(F.count("*").alias("writers"))
+    views = fns.where(F.col("is_view") & F.col("visibility").isin("public", "external"))
+    words = F.array_distinct(F.regexp_extract_all("fbody", F.lit(rx(r"\w+")), 0))
+    read = views.select("contract_id", "def_no", "fn_no", "name", "line", F.explode(words).alias("variable"))
+    return read.join(late, key).select("contract_id", "def_no", "fn_no", "variable", "name", "line", "writers")
+
+
 def structural_findings(defs: DataFrame, f: DataFrame, calls: DataFrame, snippets: DataFrame) -> DataFrame:
     """Structural findings before de-duplication.
 
@@ -211,32 +265,13 @@ def structural_findings(defs: DataFrame, f: DataFrame, calls: DataFrame, snippet
     )
 
     # Cross-function: calling functions whose call-line or own-line snippets name a state variable.
-    call_snips = raw_snippet(calls, "call_line").select("contract_id", "def_no", "fn_no", "_s")
-    own_snips = raw_snippet(f.where("has_calls").select("contract_id", "def_no", "fn_no", "line"), "line").select(
-        "contract_id", "def_no", "fn_no", "_s"
-    )
-    texts_per_fn = call_snips.unionByName(own_snips).groupBy("contract_id", "def_no", "fn_no").agg(
-        F.collect_list("_s").alias("snips")
-    )
-    sv = defs.select("contract_id", "def_no", "state_vars")
-    cf = (
-        f.where("has_calls")
-        .join(texts_per_fn, ["contract_id", "def_no", "fn_no"])
-        .join(sv, ["contract_id", "def_no"])
-        .withColumn("sharing", F.exists("state_vars", lambda v: F.exists("snips", lambda s: s.contains(v))))
-    )
-    wd = Window.partitionBy("contract_id", "def_no")
-    cf = cf.withColumn("n_calling", F.count("*").over(wd)).withColumn(
-        "n_sharing", F.sum(F.col("sharing").cast("int")).over(wd)
-    )
-    cf = cf.where(c("sharing") & (c("n_calling") >= 2) & (c("n_sharing") >= 2) & ~c("nr")).select(
+    callers = f.where("has_calls")
+    quotes = raw_snippet(calls, "call_line").select("contract_id", "def_no", "fn_no", "_s").unionByName(
+        raw_snippet(callers.select("contract_id", "def_no", "fn_no", "line"), "line").select("contract_id", "def_no", "fn_no", "_s"))
+    sharing = sharing_functions(callers, quotes, defs.select("contract_id", "def_no", "state_vars"), ["contract_id", "def_no"], "fn_no")
+    cf = sharing.select(
         "contract_id", "def_no",
-        _finding(
-            "cross_function_reentrancy", c("line"),
-            F.concat(F.lit("function "), c("name"), F.lit("() — shares state with "), (c("n_sharing") - 1).cast("string"),
-                     F.lit(" other external-calling function(s)")),
-            RULE_NO["cross_function"], c("fn_no"), F.lit(0),
-        ).alias("h"),
+        _finding("cross_function_reentrancy", c("line"), c("shared"), RULE_NO["cross_function"], c("fn_no"), F.lit(0)).alias("h"),
     )
 
     fb = f.where(c("name").isin("receive", "fallback") & c("has_calls")).select(

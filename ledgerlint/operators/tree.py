@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..sources import compiler
+from . import dual
 
 CALL_MEMBERS = ["call", "send", "transfer", "delegatecall", "staticcall"]
 VALUE_MEMBERS = ["call", "send", "transfer"]
@@ -47,6 +48,9 @@ def _attrs(value: str = "value"):
                     lambda b: F.try_variant_get(b, "$.baseName.name", "string")).alias("base_names"),
         g("$.expression.nodeType").alias("expr_type"),
         g("$.expression.memberName").alias("expr_member"),
+        # What a call with options (``f{value: x}``) is made on.
+        g("$.expression.expression.nodeType").alias("options_type"),
+        g("$.expression.expression.memberName").alias("options_member"),
         g("$.leftHandSide.nodeType").alias("lhs_type"),
     ]
 
@@ -141,9 +145,7 @@ def functions(nodes: DataFrame, code: DataFrame) -> DataFrame:
         F.col("name").alias("contract_name"), F.coalesce("base_names", F.array()).alias("cbase"),
     )
     j = fn.join(ct, ["contract_id", "source_path", "parent_path"])
-    name = F.when(
-        (F.coalesce(F.col("name"), F.lit("")) == "") & F.col("kind").isin("receive", "fallback"), F.col("kind")
-    ).otherwise(F.col("name"))
+    name = F.when(F.coalesce(F.col("name"), F.lit("")) == "", F.col("kind")).otherwise(F.col("name"))
     j = j.select(
         "contract_id", "source_path", F.col("node_path").alias("fn_path"), "contract_name",
         F.col("cbase").alias("base_names"), name.alias("name"), "kind", "visibility",
@@ -175,6 +177,40 @@ def cei_assignments(nodes: DataFrame, calls: DataFrame, code: DataFrame) -> Data
     return with_lines(j.drop("last"), code, "assign_off")
 
 
+def path_order(path: str):
+    """Sort key of a node path in which list positions count as numbers."""
+    return F.transform(F.split(path, "/"), lambda s: F.when(s.rlike(r"^\d+$"), F.lpad(s, 10, "0")).otherwise(s))
+
+
+def contracts(nodes: DataFrame, code: DataFrame) -> DataFrame:
+    """Contract definitions, also those without functions: contract_id, source_path, parent_path (their own), name, inherits, line."""
+    found = nodes.where(F.col("node_type") == "ContractDefinition").select(
+        "contract_id", "source_path", F.col("node_path").alias("parent_path"), "name",
+        F.coalesce("base_names", F.array()).alias("inherits"), "src_off")
+    return with_lines(found, code, "src_off").drop("src_off")
+
+
+def cross_function(nodes: DataFrame, fns: DataFrame, code: DataFrame, lines: DataFrame) -> DataFrame:
+    """Functions that make external calls and share state variables with others of their contract that do.
+
+    A call with options counts like one without. ``lines`` (contract_id, line,
+    _s) has the stripped lines of the stored texts. Columns: those of ``fns``
+    and ``shared``, the text of the finding.
+    """
+    c = F.col
+    direct = (c("expr_type") == "MemberAccess") & c("expr_member").isin(*CALL_MEMBERS)
+    optioned = (c("expr_type") == "FunctionCallOptions") & (c("options_type") == "MemberAccess") & c("options_member").isin(*CALL_MEMBERS)
+    function = ["contract_id", "source_path", "fn_path"]
+    calls = nodes.where(c("in_body") & (c("node_type") == "FunctionCall") & (direct | optioned)).select(*function, "src_off")
+    calls = with_lines(calls, code, "src_off").join(fns.select(*function, "parent_path"), function)
+    callers = fns.withColumn("nr", F.array_contains("modifiers", "nonReentrant")).join(calls.select(*function).distinct(), function, "left_semi")
+    definition = ["contract_id", "source_path", "parent_path"]
+    said = calls.select(*definition, "fn_path", "line").unionByName(callers.select(*definition, "fn_path", "line")).distinct()
+    declared = nodes.where((c("node_type") == "VariableDeclaration") & (c("parent_type") == "ContractDefinition") & (c("member") == "nodes")
+                           & (c("name") != "")).groupBy("contract_id", "source_path", "parent_path").agg(F.collect_set("name").alias("state_vars"))
+    return dual.sharing_functions(callers, said.join(lines, ["contract_id", "line"]), declared, definition, "fn_path")
+
+
 def state_vars(nodes: DataFrame) -> DataFrame:
     sv = nodes.where((F.col("node_type") == "StateVariableDeclaration") & (F.col("parent_type") == "ContractDefinition")
                      & (F.col("member") == "nodes"))

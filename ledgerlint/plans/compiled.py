@@ -1,122 +1,192 @@
-"""Dual-engine structural rules evaluated on compiler syntax trees.
-
-For every submission with a readable, non-orphaned compile run (the newest
-one), the guard, call-before-update, unguarded value call, send/transfer and
-receive/fallback rules run on the tree's contracts, functions, calls and
-assignments instead of the text parser. Tree lines count LF bytes of the code
-as stored, so snippets are taken from the stored code's lines. The dual line
-layer of the same submissions and the compiler's own errors[] entries
-(severity 'error' -> syntax_error, others -> compiler_warning) complete the
-result; structural rows win the (pattern_id, line) de-duplication.
+"""Dual audit that takes structure from the compiler where a submission was compiled, and from the text elsewhere.
+
+One rule set reads contract definitions, functions, calls and late updates. For
+a submission with a kept compile run they come from its syntax trees, for
+others from the text parser. The compiler's own errors take the place of the
+text checks. The line layer is the same for both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import session
-from ..functions.text import search, strip
-from ..operators import scoring
+from ..functions.text import WHITESPACE, count_lf, strip
+from ..operators import dual, scoring
 from ..operators import tree as tree_ops
-from ..operators.dual import SEND_TRANSFER
 from ..sources import catalog, compiler, tables
 from .corpus import Corpus
+from .dual_audit import AUDIT_COLUMNS, DualAudit
 
-COLUMNS = ["contract_id", "pattern_id", "severity", "line", "snippet", "source", "message"]
 
+def stored_lines(code: DataFrame) -> DataFrame:
+    """Numbered, stripped lines of each stored text: contract_id, line, _s."""
+    x = code.dropDuplicates(["contract_id"]).select("contract_id", F.posexplode(F.split("code", "\n", -1)).alias("p", "raw"))
+    return x.select("contract_id", (F.col("p") + 1).cast("int").alias("line"), strip("raw").alias("_s"))
 
-def _stored_lines(code: DataFrame) -> DataFrame:
-    """Numbered, stripped lines of each stored text (one copy per contract_id)."""
-    one = code.where(F.col("code").isNotNull()).dropDuplicates(["contract_id"])
-    x = one.select("contract_id", F.posexplode(F.split("code", "\n", -1)).alias("p", "raw"))
-    return x.select("contract_id", (F.col("p") + 1).cast("int").alias("line"), strip("raw").alias("snippet"))
 
+def removed_lines(code: DataFrame) -> DataFrame:
+    """How many line feeds stripping takes from the start of each text: contract_id, removed."""
+    cut = count_lf("code") - count_lf(F.ltrim("code", F.lit(WHITESPACE)))
+    return code.dropDuplicates(["contract_id"]).select("contract_id", cut.alias("removed"))
 
-def structural(nodes: DataFrame, code: DataFrame) -> DataFrame:
-    c = F.col
-    fns = tree_ops.functions(nodes, code)
-    calls = tree_ops.external_calls(nodes, fns, code)
-    assigns = tree_ops.cei_assignments(nodes, calls, code)
-    key = ["contract_id", "source_path", "fn_path"]
-    per_fn = calls.groupBy(*key).agg(
-        F.min(F.struct("call_off", "line")).alias("first"), F.max("has_value").alias("fn_value"), F.count("*").alias("n_calls")
-    )
-    upd = assigns.groupBy(*key).agg(F.count("*").alias("n_upd"))
-    f = fns.join(per_fn, key, "left").join(upd, key, "left").select(
-        *key, "name", "line", "base_names", "modifiers", "parent_path",
-        F.coalesce(c("n_calls"), F.lit(0)).alias("n_calls"), F.coalesce(c("n_upd"), F.lit(0)).alias("n_upd"),
-        F.coalesce(c("fn_value"), F.lit(False)).alias("fn_value"), c("first.line").alias("first_call"),
-        F.array_contains("modifiers", "nonReentrant").alias("nr"),
-        F.array_contains("base_names", "ReentrancyGuard").alias("def_guard"),
-    )
-    contracts = nodes.where(c("node_type") == "ContractDefinition").select(
-        "contract_id", "source_path", "node_path", "name", F.coalesce("base_names", F.array()).alias("bases"), "src_off"
-    )
-    contracts = tree_ops.with_lines(contracts, code, "src_off")
-    file_guard = contracts.groupBy("contract_id").agg(F.max(F.array_contains("bases", "ReentrancyGuard")).alias("g1")).join(
-        f.groupBy("contract_id").agg(F.max("nr").alias("g2")), "contract_id", "left"
-    ).select("contract_id", (c("g1") | F.coalesce(c("g2"), F.lit(False))).alias("file_guard"))
-    g = contracts.join(file_guard, "contract_id").select(
-        "contract_id", "line", "node_path",
-        F.when(F.array_contains("bases", "ReentrancyGuard"), F.lit("reentrancy_guard_present"))
-        .when(~c("file_guard"), F.lit("missing_nonreentrant")).alias("pattern_id"),
-        F.when(F.array_contains("bases", "ReentrancyGuard"),
-               F.concat(F.lit("contract "), c("name"), F.lit(" is "), F.array_join("bases", ", ")))
-        .otherwise(F.concat(F.lit("contract "), c("name"), F.lit(" — no ReentrancyGuard inheritance"))).alias("snippet"),
-    ).where(c("pattern_id").isNotNull()).select("contract_id", "pattern_id", "line", "snippet", F.lit(1).alias("rule_no"), F.col("node_path").alias("ord"))
-    lines = _stored_lines(code)
-    cei = f.where((c("n_upd") > 0) | ((c("n_calls") > 0) & c("fn_value") & ~c("nr") & ~c("def_guard"))).select(
-        "contract_id", "fn_path",
-        F.when((c("n_upd") > 0) & c("fn_value"), "ast_cei_violation").when(c("n_upd") > 0, "external_call_before_update")
-        .otherwise("raw_call_no_guard").alias("pattern_id"),
-        F.coalesce(c("first_call"), c("line")).alias("line"),
-    ).join(lines, ["contract_id", "line"], "left").select(
-        "contract_id", "pattern_id", "line", F.coalesce("snippet", F.lit("")).alias("snippet"), F.lit(2).alias("rule_no"),
-        F.col("fn_path").alias("ord"),
-    )
-    st = calls.join(lines, ["contract_id", "line"], "left").where(search("snippet", SEND_TRANSFER)).select(
-        "contract_id", F.lit("send_transfer").alias("pattern_id"), "line", "snippet", F.lit(3).alias("rule_no"),
-        F.col("fn_path").alias("ord"),
-    )
-    fb = f.where(c("name").isin("receive", "fallback") & (c("n_calls") > 0)).select(
-        "contract_id", F.lit("complex_fallback").alias("pattern_id"), "line",
-        F.concat(c("name"), F.lit("() external payable — contains external call")).alias("snippet"),
-        F.lit(5).alias("rule_no"), F.col("fn_path").alias("ord"),
-    )
-    return g.unionByName(cei).unionByName(st).unionByName(fb)
-
-
-def audit(spark: SparkSession, contract_sources: DataFrame, compiler_outputs: DataFrame, audit_patterns: DataFrame,
-          severity_weights: DataFrame) -> DataFrame:
-    runs = compiler.latest_runs(compiler_outputs, contract_sources)
-    code = compiler.stored_code(contract_sources)
-    nodes = tree_ops.flatten(spark, runs)
-    pats = catalog.patterns(audit_patterns)
-    s = catalog.with_catalog(structural(nodes, code), pats, "dual").select(
-        "contract_id", "pattern_id", "severity", "line", "snippet", F.lit("ast").alias("source"), F.lit("").alias("message"),
-        F.lit(0).alias("src_rank"), "rule_no", "ord",
-    )
-    compiled = runs.select("contract_id")
-    corpus = Corpus(contract_sources.join(compiled, "contract_id", "left_semi"), audit_patterns, severity_weights)
-    r = corpus.line_layer.where(F.col("engine") == "dual").select(
-        "contract_id", "pattern_id", "severity", "line", "snippet", F.lit("regex").alias("source"), F.lit("").alias("message"),
-        F.lit(1).alias("src_rank"), "rule_no", F.lpad(F.col("line").cast("string"), 10, "0").alias("ord"),
-    )
-    merged = scoring.dedupe(s.unionByName(r), ["contract_id", "pattern_id", "line"], ["src_rank", "rule_no", "ord"])
-    issues = compiler.issues(runs, contract_sources).select(
-        "contract_id",
-        F.when(F.col("severity") == "error", "syntax_error").otherwise("compiler_warning").alias("pattern_id"),
-        F.when(F.col("severity") == "error", "error").otherwise("warning").alias("severity"),
-        "line", F.lit("").alias("snippet"), F.lit("solc").alias("source"), F.coalesce("message", F.lit("")).alias("message"),
-    )
-    return merged.select(*COLUMNS).unionByName(issues)
 
+class CompiledAudit(DualAudit):
+    """The dual audit with compiler structure for compiled submissions."""
 
-def dual_audit_compiled(spark: SparkSession, folder: str) -> DataFrame:
-    """Dual structural rules on compiler trees for submissions with a readable compile run."""
+    def __init__(self, corpus: Corpus, compiler_outputs: DataFrame):
+        super().__init__(corpus)
+        self.runs = corpus.keep(compiler.latest_runs(compiler_outputs, corpus.contract_sources))
+        self.code = compiler.stored_code(corpus.contract_sources)
+
+    @cached_property
+    def compiled(self) -> DataFrame:
+        return self.runs.select("contract_id", "compiler_version", F.lit("solc").alias("parser"))
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return self.corpus.keep(tree_ops.flatten(self.runs.sparkSession, self.runs))
+
+    @cached_property
+    def tree_functions(self) -> DataFrame:
+        return self.corpus.keep(tree_ops.functions(self.nodes, self.code))
+
+    @cached_property
+    def tree_contracts(self) -> DataFrame:
+        """Definitions of accepted submissions, numbered in tree order."""
+        order = Window.partitionBy("contract_id").orderBy("source_path", tree_ops.path_order("parent_path"))
+        found = tree_ops.contracts(self.nodes, self.code).join(self.corpus.contracts.select("contract_id"), "contract_id", "left_semi")
+        return self.corpus.keep(found.withColumn("def_no", F.row_number().over(order)))
+
+    @cached_property
+    def definitions(self) -> DataFrame:
+        """What the text parser finds in submissions without a compile run."""
+        c = self.corpus
+        return c.keep(dual.contract_definitions(c.texts.join(self.compiled, "contract_id", "left_anti"), c.clean_braces))
+
+    def _in_accepted_text(self, found: DataFrame, *columns: str) -> DataFrame:
+        """Move line numbers of the stored text to where the lines stand in the accepted one."""
+        j = found.join(removed_lines(self.code), "contract_id")
+        return j.withColumns({k: F.greatest(F.lit(1), F.col(k) - F.col("removed")).cast("int") for k in columns}).drop("removed")
+
+    @cached_property
+    def tree_rows(self) -> DataFrame:
+        """Structural findings on the syntax trees, in the columns of ``dual.structural_findings``."""
+        function, definition = ["contract_id", "source_path", "fn_path"], ["contract_id", "source_path", "parent_path"]
+        defs = self.tree_contracts
+        in_def = Window.partitionBy("contract_id", "def_no").orderBy(tree_ops.path_order("fn_path"))
+        fns = self.tree_functions.join(defs.select(*definition, "def_no"), definition).withColumn("fn_no", F.row_number().over(in_def))
+        numbers = fns.select(*function, "def_no", "fn_no")
+        found = self.corpus.keep(tree_ops.external_calls(self.nodes, self.tree_functions, self.code))
+        in_fn = Window.partitionBy(*function)
+        calls = found.select(
+            *function, F.col("line").alias("call_line"), "has_value", F.max("has_value").over(in_fn).alias("fn_value"),
+            (F.row_number().over(in_fn.orderBy("call_off", "member_name")) - 1).alias("piece_no")).join(numbers, function)
+        updates = tree_ops.cei_assignments(self.nodes, found, self.code).join(numbers, function)
+
+        defs = self._in_accepted_text(defs.withColumn("state_vars", F.array().cast("array<string>")), "line")
+        calls = self.corpus.keep(self._in_accepted_text(calls, "call_line"))
+        placed = self.corpus.keep(self._in_accepted_text(fns, "line"))
+        facts = dual.function_facts(defs, placed, calls, updates)
+        rows = dual.structural_findings(defs, facts, calls, dual.snippet_lookup(placed, calls, self.corpus.line_facts))
+        sharing = self._in_accepted_text(self.cross_function().join(numbers, function), "line").select(
+            "contract_id", "def_no", F.lit("cross_function_reentrancy").alias("pattern_id"), "line", F.col("shared").alias("snippet"),
+            F.lit(dual.RULE_NO["cross_function"]).alias("phase"), "fn_no", F.lit(0).alias("sub"))
+        return rows.unionByName(sharing)
+
+    def cross_function(self) -> DataFrame:
+        return tree_ops.cross_function(self.nodes, self.tree_functions, self.code, stored_lines(self.code))
+
+    @cached_property
+    def structural_raw(self) -> DataFrame:
+        return super().structural_raw.unionByName(catalog.with_catalog(self.tree_rows, self.corpus.patterns, "dual"))
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        """The compiler's errors of compiled submissions, the text checks of the others."""
+        error = F.col("severity") == "error"
+        own = compiler.issues(self.runs, self.corpus.contract_sources).join(self.corpus.contracts.select("contract_id"), "contract_id", "left_semi")
+        own = self._in_accepted_text(own, "line").select(
+            "contract_id", F.col("entry_no").alias("check_no"), F.when(error, "syntax_error").otherwise("compiler_warning").alias("pattern_id"),
+            F.when(error, "error").otherwise("warning").alias("severity"), "line", "message")
+        return super().issues.join(self.compiled, "contract_id", "left_anti").select(own.columns).unionByName(own)
+
+    def audit(self) -> DataFrame:
+        f = self.findings.select(*AUDIT_COLUMNS).join(self.compiled.select("contract_id", "parser"), "contract_id", "left")
+        return f.withColumn("parser", F.coalesce("parser", F.lit("builtin_parser")))
+
+    def results(self) -> DataFrame:
+        """Score, severity counts and parser details of each accepted submission."""
+        c = F.col
+        counted = self.definitions.select("contract_id").unionByName(self.tree_contracts.select("contract_id"))
+        number = counted.groupBy("contract_id").agg(F.count("*").cast("int").alias("n"))
+        j = self.scores.join(self.summary(), "contract_id").join(self.compiled, "contract_id", "left").join(number, "contract_id", "left")
+        return j.select(
+            "contract_id", "score", "guarded", "risk_label", *scoring.SEVERITIES, F.coalesce("parser", F.lit("builtin_parser")).alias("parser"),
+            F.when(c("parser").isNull(), "builtin").otherwise(c("compiler_version")).alias("version"),
+            c("parser").isNotNull().alias("ast_available"), F.coalesce("n", F.lit(0)).alias("contract_count"))
+
+
+def _audit(spark: SparkSession, folder: str) -> CompiledAudit:
     session.configure(spark)
-    return audit(
-        spark, tables.contract_sources(spark, folder), tables.compiler_outputs(spark, folder),
-        tables.audit_patterns(spark, folder), tables.severity_weights(spark, folder),
-    )
+    return CompiledAudit(Corpus.from_folder(spark, folder), tables.compiler_outputs(spark, folder))
+
+
+def dual_audit_full(spark: SparkSession, folder: str) -> DataFrame:
+    """All findings of the dual audit, by compiler tree or text."""
+    return _audit(spark, folder).audit()
+
+
+def dual_results_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Score, severity summary and parser details of each submission, by compiler tree or text."""
+    return _audit(spark, folder).results()
+
+
+def dual_audit_compiled(spark: SparkSession, folder: str) -> DataFrame:
+    """The findings of submissions with a readable compile run only."""
+    return _audit(spark, folder).audit().where(F.col("parser") == "solc").drop("parser")
+
+
+def tree_cross_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Functions of one compiled contract that make external calls and touch its state variables."""
+    a = _audit(spark, folder)
+    f = a.cross_function().select("contract_id", "source_path", "fn_path", "contract_name", F.lit("cross_function_reentrancy").alias("pattern_id"),
+                                  "line", F.col("shared").alias("snippet"))
+    return catalog.with_catalog(f, a.corpus.patterns, "dual").select(
+        "contract_id", "source_path", "fn_path", "contract_name", "pattern_id", "severity", "line", "snippet")
+
+
+def parser_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the compiler's structure the text parser finds, and how much of what it finds is real.
+
+    Items are compared within each submission; one that occurs several times on
+    both sides matches as often as on the side that has fewer.
+    """
+    tree = _audit(spark, folder)
+    text = DualAudit(tree.corpus)
+    c = F.col
+    compiled = tree.tree_contracts.select("contract_id").distinct()
+
+    def items(definitions: DataFrame, functions: DataFrame) -> DataFrame:
+        """contract_id, kind and the names that make up each item."""
+        item = lambda kind, *names: [F.lit(kind).alias("kind"), F.array(*names).alias("item")]
+        base = definitions.select("contract_id", "name", F.explode("inherits").alias("base"))
+        modifier = functions.select("contract_id", "contract_name", "name", F.explode("modifiers").alias("modifier"))
+        return definitions.select("contract_id", *item("contract", "name")).unionByName(
+            base.select("contract_id", *item("base", "name", "base"))).unionByName(
+            functions.select("contract_id", *item("function", "contract_name", "name"))).unionByName(
+            modifier.select("contract_id", *item("modifier", "contract_name", "name", "modifier")))
+
+    named = text.definitions.select("contract_id", "def_no", c("name").alias("contract_name"))
+    by_text = items(text.definitions, text.functions.join(named, ["contract_id", "def_no"])).join(compiled, "contract_id", "left_semi")
+    by_tree = items(tree.tree_contracts, tree.tree_functions).join(compiled, "contract_id", "left_semi")
+    sides = by_tree.select("*", F.lit(1).alias("t"), F.lit(0).alias("x")).unionByName(by_text.select("*", F.lit(0).alias("t"), F.lit(1).alias("x")))
+    counts = sides.groupBy("contract_id", "kind", "item").agg(F.sum("t").alias("t"), F.sum("x").alias("x"))
+    total = counts.groupBy("kind").agg(F.sum("t").alias("in_tree"), F.sum("x").alias("in_text"), F.sum(F.least("t", "x")).alias("matched"))
+    kinds = spark.createDataFrame([(k,) for k in ("contract", "base", "function", "modifier")], "kind string")
+    whole = kinds.join(total, "kind", "left").fillna(0)
+    share = lambda of: F.when(c(of) > 0, c("matched") / c(of))
+    return whole.select("kind", "in_tree", "in_text", "matched", share("in_tree").alias("recall"), share("in_text").alias("precision"))

@@ -66,6 +66,11 @@ class DualAudit:
         c = self.corpus
         return dual.syntax_checks(c.texts, c.line_facts)
 
+    @cached_property
+    def issues(self) -> DataFrame:
+        """What the text checks report: contract_id, check_no, pattern_id, severity, line, message."""
+        return self.syntax_checks.withColumn("pattern_id", F.lit("syntax_error"))
+
     def syntax_issue_findings(self) -> DataFrame:
         return self.syntax_checks.select(
             "contract_id", "check_no", F.lit("syntax_error").alias("pattern_id"), "severity", "line",
@@ -94,8 +99,8 @@ class DualAudit:
         merged = scoring.dedupe(
             s.unionByName(r), ["contract_id", "pattern_id", "line"], ["src_rank", "o1", "rule_no", "o2", "o3", "line"]
         )
-        issues = self.syntax_checks.select(
-            "contract_id", F.lit("syntax_error").alias("pattern_id"), "severity", "line", F.lit("").alias("snippet"),
+        issues = self.issues.select(
+            "contract_id", "pattern_id", "severity", "line", F.lit("").alias("snippet"),
             F.lit("solc").alias("source"), "message", F.lit(SOURCE_RANK["solc"]).alias("src_rank"),
             F.col("check_no").alias("rule_no"), F.col("check_no").alias("o1"), F.lit(0).alias("o2"), F.lit(0).alias("o3"),
         )
@@ -148,6 +153,9 @@ class DualAudit:
             F.lit("builtin_parser").alias("parser"), F.lit("builtin").alias("version"), F.lit(False).alias("ast_available"),
         )
 
+    def read_only_reentrancy(self) -> DataFrame:
+        return dual.read_only_reentrancy(self.definitions, self.functions, self.pieces)
+
     def definitions_table(self) -> DataFrame:
         return self.definitions.select("contract_id", "def_no", "name", "line", "inherits", "state_vars")
 

@@ -98,7 +98,10 @@ FROM (SELECT DISTINCT engine, pattern_id, name, severity, polarity, fix, ref FRO
 # ---- line rule sets -----------------------------------------------------------------
 
 def guard_presence(spark, folder):
-    return line_audit.rule_rows(_corpus(spark, folder), 1)
+    """Whether each text names a reentrancy guard. For the dual engine, a fixed remark stands for the line that isn't there."""
+    rows = line_audit.rule_rows(_corpus(spark, folder), 1)
+    missing = (F.col("engine") == "dual") & (F.col("pattern_id") == "missing_nonreentrant")
+    return rows.withColumn("snippet", F.when(missing, "// No ReentrancyGuard found").otherwise(F.col("snippet")))
 
 
 def call_before_update(spark, folder):
@@ -254,6 +257,11 @@ def updates_after_call(spark, folder):
     return _dual(spark, folder).updates_after_call
 
 
+def read_only_reentrancy(spark, folder):
+    """View functions that read a state variable which another function updates only after its external call."""
+    return _dual(spark, folder).read_only_reentrancy()
+
+
 def struct_guard_findings(spark, folder):
     return _dual(spark, folder).structural_rule(1).drop("fn_no")
 
