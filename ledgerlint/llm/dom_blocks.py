@@ -20,7 +20,7 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
 }
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
 NAMES = re.compile(r"""\b(class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Za-z]+")
 
@@ -30,7 +30,7 @@ class Block:
     """Text between two block boundaries."""
 
     text: str
-    #: Tags around it from the outermost, and the words in their class, id and role.
+    #: The different tags around it, the innermost last, and the words in their class, id and role.
     tags: tuple[str, ...]
     names: frozenset[str]
     #: Characters inside links.
@@ -45,10 +45,13 @@ def blocks(html: str) -> list[Block]:
     Character references are decoded and runs of white space become one space.
     Unclosed and stray tags are read as browsers do in the common cases: a
     block ends an open paragraph, an item ends the item before it, an end tag
-    without a start is passed over.
+    without a start is passed over. Time grows with the length of the page,
+    also where tags are nested very deep or never end.
     """
     found: list[Block] = []
-    stack: list[tuple[str, frozenset[str], str | None]] = []
+    #: Open elements: the tag, and the tags, names and label that hold inside.
+    stack: list[tuple[str, tuple[str, ...], frozenset[str], str | None]] = []
+    places: dict[str, list[int]] = {}
     parts: list[str] = []
     linked = 0
     links = 0
@@ -58,20 +61,26 @@ def blocks(html: str) -> list[Block]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                label = next((own for _, _, own in reversed(stack) if own), None)
-                found.append(Block(text, tuple(t for t, _, _ in stack), frozenset().union(*(n for _, n, _ in stack)), linked, label))
+                _, around, named, label = stack[-1] if stack else ("", (), frozenset(), None)
+                found.append(Block(text, around, named, linked, label))
             parts.clear()
         linked = 0
 
     def end(place: int) -> None:
         nonlocal links
-        links -= sum(tag == "a" for tag, _, _ in stack[place:])
-        del stack[place:]
+        while len(stack) > place:
+            tag = stack.pop()[0]
+            places[tag].pop()
+            links -= tag == "a"
 
-    at = 0
+    def last(tags: set[str]) -> int:
+        """Where the innermost open element of these tags stands, or -1."""
+        return max((places[t][-1] for t in tags if places.get(t)), default=-1)
+
+    at, tags_end = 0, html.rfind(">") + 1  # no tag ends later
     while at < len(html):
-        m = TOKEN.search(html, at)
-        text = html[at:m.start() if m else len(html)]
+        m = TOKEN.search(html, at, tags_end) if at < tags_end else None
+        text = html[at:m.start()] if m else html[at:].partition("<!--")[0]
         if text:
             parts.append(text)
             if links:
@@ -79,6 +88,8 @@ def blocks(html: str) -> list[Block]:
         if not m:
             break
         at = m.end()
+        if m[0].startswith("<!--") and not (m[0].endswith("-->") and len(m[0]) > 6):
+            break  # a comment without an end takes the rest
         ending, tag, attributes = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         if not tag:
             continue
@@ -88,9 +99,8 @@ def blocks(html: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if ending:
-            place = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if place is not None:
-                end(place)
+            if places.get(tag):
+                end(places[tag][-1])
             continue
         if tag in RAW_TAGS:
             stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
@@ -98,12 +108,8 @@ def blocks(html: str) -> list[Block]:
             continue
         if tag in BLOCK_TAGS:
             ended, fence = IMPLIED_ENDS.get(tag, ({"p"}, {"table", "button"}))
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] in fence:
-                    break
-                if stack[k][0] in ended:
-                    end(k)
-                    break
+            if last(ended) > last(fence):
+                end(last(ended))
         if tag in VOID_TAGS or attributes.endswith("/") and tag not in BLOCK_TAGS:
             continue
         names, label = set(), None
@@ -115,6 +121,10 @@ def blocks(html: str) -> list[Block]:
                 else:
                     names.update(w.lower() for w in WORD.findall(value))
         links += tag == "a"
-        stack.append((tag, frozenset(names), label))
+        _, around, named, outer = stack[-1] if stack else ("", (), frozenset(), None)
+        if not around or around[-1] != tag:
+            around = (*(t for t in around if t != tag), tag)
+        places.setdefault(tag, []).append(len(stack))
+        stack.append((tag, around, named if names <= named else named | names, label or outer))
     close()
     return found

@@ -1,4 +1,6 @@
 """Benchmark passages, toxicity, main text and URL rules on small made-up rows."""
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -81,3 +83,12 @@ def test_url_rules(spark):
     assert {r.page_id: (r.rule, r.verdict) for r in rows} == {k: (rule, verdict) for k, (_, rule, verdict) in enumerate(cases)}
     assert (rows[1].host, rows[1].path) == ("example.com", "/en/x")
     assert all(r.rule is None for r in judge_urls(spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string"), []).collect())
+
+
+def test_blocks_of_malformed_pages_take_linear_time():
+    begun = time.time()
+    assert [b.text[:4] for b in blocks("<a" * 500_000)] == ["<a<a"]
+    assert len(blocks("<div>x" * 100_000)) == 100_000
+    assert len(blocks("<table><p>" + "<div>" * 100_000 + "</b>" * 100_000 + "x")) == 1
+    assert time.time() - begun < 60
+    assert [b.text for b in blocks("<p>a</p> b <!-- c <i>d</i>")] == ["a", "b"]
