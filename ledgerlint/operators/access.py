@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import rx, search, snippet120
+from ..functions.text import rx, search, search_having, snippet120
 from .matching import block_text, match_all
 
-FUNCTION_HEAD = r"\bfunction\s+(\w+)\s*\([^)]*\)\s*([^{;]*)\{"
+FUNCTION_HEAD = r"\bfunction\s+(\w+)\s*\([^)]*+\)\s*+([^{;]*+)\{"
 MODIFIER_HEAD = r"\bmodifier\s+(\w+)\s*\([^)]*\)\s*\{"
 OWNER_VAR = r"\baddress\s+(?:public|private|internal)?\s*(\w*[Oo]wner\w*)\s*[;=]"
 ROLE_CONSTANT = r"bytes32\s+(?:public|private)?\s*constant\s+(\w+_ROLE)\s*="
 ROLE_MAPPING = r"mapping\s*\(\s*address\s*=>\s*bool\s*\)\s*(?:public|private)?\s*(\w+)\s*;"
 CONTRACT_NAME = r"\bcontract\s+(\w+)"
-OWNABLE = r"(?:import.*[\"'].*[Oo]wnable[\"'])|(?:contract\s+\w+\s+is\s+.*[Oo]wnable)"
-ACCESS_CONTROL = r"import.*AccessControl|contract\s+\w+\s+is\s+.*AccessControl"
+# A line's first import and the first quote after it decide for all later ones, so each line is read once.
+OWNABLE = r"(?m)^(?>[^\n]*?import)(?>[^\n\"']*[\"'])[^\n]*[Oo]wnable[\"']|contract\s+\w+\s+is\s+.*[Oo]wnable"
+ACCESS_CONTROL = r"(?m)^(?>[^\n]*?import)[^\n]*AccessControl|contract\s+\w+\s+is\s+.*AccessControl"
 TX_ORIGIN = r"\btx\.origin\b"
 HEX_ADDRESS = r"0x[0-9a-fA-F]{10,}"
 HEX_AUTH = r"\b(require|if)\b.*0x[0-9a-fA-F]{10,}"
@@ -166,8 +167,8 @@ def base_flags(texts: DataFrame) -> DataFrame:
     """Per file: ownable / access-control base found on the raw text."""
     return texts.select(
         "contract_id",
-        search("code", OWNABLE).alias("ownable"),
-        search("code", ACCESS_CONTROL).alias("access_control"),
+        search_having("code", ["wnable"], OWNABLE).alias("ownable"),
+        search_having("code", ["AccessControl"], ACCESS_CONTROL).alias("access_control"),
     )
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.text import rx
+from ledgerlint.operators.access import ACCESS_CONTROL, OWNABLE
 from ledgerlint.operators.dual import BODY_UPDATE
 from ledgerlint.operators.lines import UPDATE_V1, UPDATE_V2
 from ledgerlint.plans import line_audit
@@ -87,3 +89,15 @@ def test_update_patterns_stay_fast_on_long_bytecode(spark):
     begun = time.time()
     frame.select(*[F.col("line").rlike(rx(p)) for p in (UPDATE_V1, UPDATE_V2, BODY_UPDATE)]).collect()
     assert time.time() - begun < 10
+
+
+def test_base_patterns_match_plain_ones_and_stay_fast(spark):
+    texts = ['import "a/Ownable.sol";', 'import "a/Ownable";', "x import {Ownable} from 'ownable'; y", 'import "a";\n"Ownable"', "contract A is B, Ownable {",
+             "contract A is\nOwnable", "contract A {} // Ownable", "import './AccessControl.sol';", "AccessControl import", "contract A is X,\nAccessControl"]
+    plain = (r"import.*[\"'].*[Oo]wnable[\"']|contract\s+\w+\s+is\s+.*[Oo]wnable", r"import.*AccessControl|contract\s+\w+\s+is\s+.*AccessControl")
+    for text, *found in spark.createDataFrame([(t,) for t in texts], "t string").select("t", *[F.col("t").rlike(rx(p)) for p in (OWNABLE, ACCESS_CONTROL)]).collect():
+        assert found == [bool(re.search(p, text)) for p in plain], text
+    frame = spark.createDataFrame([('Ownable AccessControl ' + 'import "a";' * 90_000,)], "t string")
+    begun = time.time()
+    assert frame.select(*[F.col("t").rlike(rx(p)) for p in (OWNABLE, ACCESS_CONTROL)]).first() == (False, False)
+    assert time.time() - begun < 20
