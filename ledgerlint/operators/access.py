@@ -108,7 +108,7 @@ def functions(texts: DataFrame, braces: DataFrame, sensitive: DataFrame) -> Data
     sens = sensitive.select(F.col("name_lower").alias("_lname"), F.lit(True).alias("sensitive"))
     f = f.withColumn("_lname", F.lower("name")).join(sens, "_lname", "left").drop("_lname")
     return f.select(
-        "contract_id", "fn_no", "name", "line", "visibility", "payable", "modifiers",
+        "contract_id", "fn_no", "name", "line", "own_open", "visibility", "payable", "modifiers",
         (search(body, r"\b\w+\s*[-+*/]?=(?!=)") & ~search("rest", r"\b(view|pure)\b")).alias("writes"),
         search(body, r"\bselfdestruct\s*\(").alias("selfdestructs"),
         search(body, r"\.(transfer|send)\s*\(|\.call\s*\{[^}]*value").alias("transfers"),

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from . import session
 from .operators import tree as tree_ops
-from .plans import history, latest, line_audit, samples
+from .plans import function_risk as by_function
+from .plans import history, latest, line_audit, release, samples
 from .plans.access_audit import AccessAudit
 from .plans.corpus import Corpus
 from .plans.dual_audit import DualAudit
+from .plans.projects import ProjectAudit
 from .plans.reports import Audits
+from .plans.scans import ScanAnswers
 from .functions.text import WHITESPACE
-from .sources import compiler, tables
+from .sources import compiler, interfaces, tables
 
 
 def _corpus(spark: SparkSession, folder: str) -> Corpus:
@@ -438,3 +441,61 @@ def tree_cei_assignments(spark, folder):
 def tree_state_vars(spark, folder):
     nodes, _ = _tree(spark, folder)
     return tree_ops.state_vars(nodes)
+
+
+# ---- functions, projects, interfaces and releases -----------------------------------
+
+def function_risk(spark, folder):
+    """Weaknesses of each text by the innermost function around them."""
+    return by_function.function_risk(_audits(spark, folder))
+
+
+def copied_weak_functions(spark, folder):
+    """Function bodies with a late state update that several projects share."""
+    return by_function.copied_weak_functions(DualAudit(_corpus(spark, folder)))
+
+
+def _projects(spark, folder):
+    session.configure(spark)
+    return ProjectAudit(tables.project_files(spark, folder), tables.audit_patterns(spark, folder), tables.severity_weights(spark, folder))
+
+
+def inherited_protection(spark, folder):
+    """Guards and access bases that each contract of a project inherits, and bases no file defines."""
+    return _projects(spark, folder).inherited_protection()
+
+
+def call_chain_reentrancy(spark, folder):
+    """Functions that update state after a helper has made an external call."""
+    return _projects(spark, folder).call_chain_reentrancy()
+
+
+def _release(spark, job, rows):
+    """Publish the tables of one run under the shared work folder; returns the release's folder."""
+    releases = release.Releases(spark, session.work_dir(spark, job))
+    releases.publish(rows)
+    return releases.current()
+
+
+def unseen_entry_points(spark, folder):
+    """Functions of the compiler's interfaces that the text parser does not see; unusable interfaces are quarantined."""
+    audit = DualAudit(_corpus(spark, folder))
+    read = interfaces.parsed(tables.contract_interfaces(spark, folder), audit.corpus.contracts)
+    unseen = interfaces.unseen_entry_points(interfaces.signatures(read), audit.definitions, audit.functions)
+    done = _release(spark, "interfaces", {"unseen": unseen, "quarantine": interfaces.quarantine(read)})
+    return spark.read.parquet(f"{done}/unseen")
+
+
+def answer_scans(spark, folder):
+    """Answers to raw scan requests, published with their findings and the quarantine of rejected bodies."""
+    session.configure(spark)
+    scans = ScanAnswers(tables.scan_requests(spark, folder), tables.audit_patterns(spark, folder),
+                        tables.severity_weights(spark, folder), tables.audit_keywords(spark, folder))
+    done = _release(spark, "scans", {"answers": scans.answers(), "findings": scans.findings(), "quarantine": scans.quarantine()})
+    return spark.read.parquet(f"{done}/answers")
+
+
+def audit_release(spark, folder):
+    """Publish the tables of all three engines as one release, and count what is in it."""
+    rows = release.audit_tables(_audits(spark, folder))
+    return release.contents(spark, _release(spark, "audits", rows), list(rows))

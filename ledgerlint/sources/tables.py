@@ -30,6 +30,18 @@ def sample_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "sample_requests")
 
 
+def scan_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "scan_requests")
+
+
+def contract_interfaces(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "contract_interfaces")
+
+
+def project_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "project_files")
+
+
 def demo_samples(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "demo_samples")
 
