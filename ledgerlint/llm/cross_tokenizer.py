@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,10 @@ class Aligner:
                         for k, p in enumerate(map(self.pieces.id_to_piece, range(size)))]
         self.a_length = np.array([len(b) for b in self.a_bytes])
         self.b_length = np.array([len(b) for b in self.b_bytes])
+        # Every id as written in a group: before another of its side, at the end of the first side, and at the group's end.
+        self.n_ids = max(len(self.a_bytes), size)
+        self.written = [b"%d%c" % (k, mark) for mark in b",|;" for k in range(self.n_ids)]
+        self.written_length = np.array([len(w) for w in self.written])
         self.known: dict[str, tuple[int, int, bytes, bytes] | None] = {}
         self.older: dict[str, tuple[int, int, bytes, bytes] | None] = {}
         self.uneven = re.compile(r" (?!\S)")
@@ -95,15 +100,14 @@ class Aligner:
         b = np.array([p.id for p in proto], np.int64)
         if b"".join(map(self.a_bytes.__getitem__, found.ids)) != data or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != data:
             return None
-        spans = np.array(found.offsets, np.int64).reshape(-1, 2)
-        inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
         if len(data) == len(text):
             a_ends = spans[:, 1]
         else:
+            inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
             codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
             places = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
-            a_ends = places[spans[:, 1]]
-        a_ends = np.where(inside, np.cumsum(self.a_length[a]), a_ends)
+            a_ends = np.where(inside, np.cumsum(self.a_length[a]), places[spans[:, 1]])
         b_ends = np.where(self.b_is_byte[b], np.cumsum(self.b_length[b]), np.array([p.end for p in proto], np.int64) + 1)
         return a, a_ends, b, b_ends
 
@@ -124,21 +128,26 @@ class Aligner:
         a, a_ends, b, b_ends = tokens
         ends, a_at, b_at, both = shared_cuts(a_ends, b_ends)
         links = (a[a_at] << 32 | b[b_at]).astype("<i8").tobytes()
-        a_names, b_names = list(map(str, a.tolist())), list(map(str, b.tolist()))
         cuts = np.flatnonzero(both)
-        a_cuts, b_cuts = (a_at[cuts] + 1).tolist(), (b_at[cuts] + 1).tolist()
-        groups, i, j = [], 0, 0
-        for p, q in zip(a_cuts, b_cuts):
-            groups.append((a_names[i] if p == i + 1 else ",".join(a_names[i:p])) + "|" + (b_names[j] if q == j + 1 else ",".join(b_names[j:q])))
-            i, j = p, q
+        # How many tokens of either side end with each group; the written groups have both sides' tokens in turn.
+        a_cuts, b_cuts = a_at[cuts] + 1, b_at[cuts] + 1
+        a_place = np.arange(len(a)) + np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))
+        b_place = np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))
+        written = np.empty(len(a) + len(b), np.int64)
+        written[a_place], written[b_place] = a, b
+        written[a_place[a_cuts - 1]] += self.n_ids
+        written[b_place[b_cuts - 1]] += 2 * self.n_ids
+        groups = b"".join(map(self.written.__getitem__, written.tolist()))
+        group_ends = np.cumsum(self.written_length[written])
+
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        link_ends = (np.searchsorted(ends, word_ends) + 1).tolist()
-        group_ends = (np.searchsorted(ends[cuts], word_ends) + 1).tolist()
-        g = n = i = j = 0
-        for word, group_end, link_end in zip(words, group_ends, link_ends):
-            p, q = a_cuts[group_end - 1], b_cuts[group_end - 1]
-            self.known[word] = (p - i, q - j, ";".join(groups[g:group_end]).encode(), links[8 * n:8 * link_end])
-            g, n, i, j = group_end, link_end, p, q
+        last = np.searchsorted(ends[cuts], word_ends)
+        a_ends, b_ends = a_cuts[last], b_cuts[last]
+        bounds = zip(a_ends.tolist(), b_ends.tolist(), group_ends[a_ends + b_ends - 1].tolist(), (8 * np.searchsorted(ends, word_ends) + 8).tolist())
+        i = j = g = n = 0
+        for word, (p, q, group_end, link_end) in zip(words, bounds):
+            self.known[word] = (p - i, q - j, groups[g:group_end - 1], links[n:link_end])
+            i, j, g, n = p, q, group_end, link_end
 
     def align(self, texts: list[str]) -> list[tuple[int, int, bytes, bytes]]:
         """For each text: how many tokens either side has, its groups, and its links as pairs of ids, 8 bytes each."""
@@ -149,14 +158,15 @@ class Aligner:
         again = new & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         new -= again
-        run = []
+        plain, others = [], []
         for word in new:
             if word.endswith(" ") or not word:  # the last of a text: nothing may follow
                 self._learn([word])
             else:
-                run.append(word)
-        for k in range(0, len(run), RUN_WORDS):
-            self._learn(run[k:k + RUN_WORDS])
+                (plain if word.isascii() else others).append(word)
+        for run in (plain, others):
+            for k in range(0, len(run), RUN_WORDS):
+                self._learn(run[k:k + RUN_WORDS])
         out = []
         for words in split:
             found = list(map(self.known.__getitem__, words))
