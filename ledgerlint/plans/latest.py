@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from . import line_audit
 from .corpus import Corpus
+from .release import Releases
 
 VERSION_COLUMNS = ["project", "path", "contract_id", "received_at", "score", "critical"]
 
@@ -54,8 +55,15 @@ def current(state: DataFrame) -> DataFrame:
     )
 
 
-def latest_path_scores(corpus: Corpus) -> DataFrame:
-    return current(merge(None, versions(corpus))).drop("critical")
+def upsert(releases: Releases, corpus: Corpus) -> DataFrame:
+    """Merge a batch into the published version table; returns the current row of each project file.
+
+    A run that breaks off leaves the table as it was, and running it again adds nothing twice.
+    """
+    spark, before = releases.spark, releases.current()
+    state = spark.read.parquet(f"{before}/versions") if before else None
+    after = releases.publish({"versions": merge(state, versions(corpus))})
+    return current(spark.read.parquet(f"{after}/versions")).drop("critical")
 
 
 def project_scores(corpus: Corpus) -> DataFrame:

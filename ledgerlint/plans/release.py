@@ -34,14 +34,15 @@ class Releases:
         files, path = self._path(f"{self.folder}/published")
         return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
 
-    def publish(self, tables: dict[str, DataFrame]) -> str:
+    def publish(self, tables: dict[str, DataFrame], split_by: dict[str, str] | None = None) -> str:
         """Write ``tables`` (relative path to rows) as a new release and make it the current one; returns its folder.
 
+        ``split_by`` names the column that a table's files are split by, for readers that filter on it.
         Of two runs that publish at once, one ends up as the current release, whole.
         """
         name = uuid.uuid4().hex
         for table, rows in tables.items():
-            rows.write.parquet(f"{self.folder}/releases/{name}/{table}")
+            rows.write.partitionBy(*[c for t, c in (split_by or {}).items() if t == table]).parquet(f"{self.folder}/releases/{name}/{table}")
         before = self.published()
         number = int(before[-1].split("-")[0]) + 1 if before else 1
         files, path = self._path(f"{self.folder}/published/{number:010d}-{name}")

@@ -29,6 +29,12 @@ def _corpus(spark: SparkSession, folder: str) -> Corpus:
     return Corpus.from_folder(spark, folder)
 
 
+def _published(spark, job, rows, wanted, **split_by):
+    """Publish all tables of one run under the shared work folder; returns table ``wanted`` as read back."""
+    done = release.Releases(spark, session.work_dir(spark, job)).publish(rows, split_by)
+    return spark.read.schema(rows[wanted].schema).parquet(f"{done}/{wanted}").select(rows[wanted].columns)
+
+
 # ---- submissions and lexical tables -------------------------------------------------
 
 def accepted_sources(spark, folder):
@@ -39,7 +45,7 @@ def accepted_sources(spark, folder):
 
 def submission_rejects(spark, folder):
     """Quarantine of submissions without usable code, with the reason."""
-    return _corpus(spark, folder).rejects
+    return _published(spark, "rejects", {"quarantine": _corpus(spark, folder).rejects}, "quarantine")
 
 
 def source_lines(spark, folder):
@@ -136,8 +142,14 @@ def line_findings(spark, folder):
 
 
 def line_audit_findings(spark, folder):
-    """Batch line-engine audit: one row per de-duplicated finding of every accepted text."""
-    return line_audit.audit(_corpus(spark, folder))
+    """Batch line-engine audit: one row per de-duplicated finding of every accepted text.
+
+    Scores, severity counts and the quarantine are published with the findings.
+    """
+    c = _corpus(spark, folder)
+    return _published(spark, "line-audit", {
+        "findings": line_audit.audit(c), "scores": line_audit.scores(c), "summary": line_audit.summary(c), "quarantine": c.rejects,
+    }, "findings", findings="severity")
 
 
 def line_scores(spark, folder):
@@ -227,7 +239,12 @@ def single_step_ownership(spark, folder):
 
 
 def access_audit_findings(spark, folder):
-    return _access(spark, folder).audit()
+    """Batch access-control audit; scores, structure tables and the quarantine are published with the findings."""
+    a = _access(spark, folder)
+    return _published(spark, "access-audit", {
+        "findings": a.audit(), "scores": a.scores, "functions": a.functions_table(), "modifiers": a.modifiers,
+        "roles": a.roles_table(), "quarantine": a.corpus.rejects,
+    }, "findings")
 
 
 def access_scores(spark, folder):
@@ -290,7 +307,11 @@ def syntax_issue_findings(spark, folder):
 
 
 def dual_audit_findings(spark, folder):
-    return _dual(spark, folder).audit()
+    """Batch dual audit; scores, layers, parser details and the quarantine are published with the findings."""
+    d = _dual(spark, folder)
+    return _published(spark, "dual-audit", {
+        "findings": d.audit(), "scores": d.scores, "layers": d.layer_breakdown(), "parser": d.parser_meta(), "quarantine": d.corpus.rejects,
+    }, "findings")
 
 
 def dual_scores(spark, folder):
@@ -320,7 +341,8 @@ def severity_summary(spark, folder):
 
 
 def corpus_report(spark, folder):
-    return _audits(spark, folder).corpus_report()
+    """Findings and affected contracts by engine, severity and pattern, published as a table."""
+    return _published(spark, "report", {"report": _audits(spark, folder).corpus_report()}, "report")
 
 
 def findings_report_order(spark, folder):
@@ -371,7 +393,8 @@ def result_documents(spark, folder):
 
 
 def latest_path_scores(spark, folder):
-    return latest.latest_path_scores(_corpus(spark, folder))
+    """The newest version of each project file, merged into a published table of versions."""
+    return latest.upsert(release.Releases(spark, session.work_dir(spark, "versions")), _corpus(spark, folder))
 
 
 def project_scores(spark, folder):
@@ -401,7 +424,12 @@ def _runs(spark, folder):
 
 
 def compiler_ingest(spark, folder):
-    return compiler.issues(_runs(spark, folder), tables.contract_sources(spark, folder))
+    """Issues of the newest run of each submission, published with those runs and the quarantine."""
+    sources = tables.contract_sources(spark, folder)
+    runs = session.checkpoint_keeping_partitioning(_runs(spark, folder))
+    return _published(spark, "compiler", {
+        "issues": compiler.issues(runs, sources), "runs": runs, "quarantine": compiler.quarantine(tables.compiler_outputs(spark, folder), sources),
+    }, "issues")
 
 
 def _tree(spark, folder):
@@ -470,20 +498,12 @@ def call_chain_reentrancy(spark, folder):
     return _projects(spark, folder).call_chain_reentrancy()
 
 
-def _release(spark, job, rows):
-    """Publish the tables of one run under the shared work folder; returns the release's folder."""
-    releases = release.Releases(spark, session.work_dir(spark, job))
-    releases.publish(rows)
-    return releases.current()
-
-
 def unseen_entry_points(spark, folder):
     """Functions of the compiler's interfaces that the text parser does not see; unusable interfaces are quarantined."""
     audit = DualAudit(_corpus(spark, folder))
     read = interfaces.parsed(tables.contract_interfaces(spark, folder), audit.corpus.contracts)
     unseen = interfaces.unseen_entry_points(interfaces.signatures(read), audit.definitions, audit.functions)
-    done = _release(spark, "interfaces", {"unseen": unseen, "quarantine": interfaces.quarantine(read)})
-    return spark.read.parquet(f"{done}/unseen")
+    return _published(spark, "interfaces", {"unseen": unseen, "quarantine": interfaces.quarantine(read)}, "unseen")
 
 
 def answer_scans(spark, folder):
@@ -491,11 +511,12 @@ def answer_scans(spark, folder):
     session.configure(spark)
     scans = ScanAnswers(tables.scan_requests(spark, folder), tables.audit_patterns(spark, folder),
                         tables.severity_weights(spark, folder), tables.audit_keywords(spark, folder))
-    done = _release(spark, "scans", {"answers": scans.answers(), "findings": scans.findings(), "quarantine": scans.quarantine()})
-    return spark.read.parquet(f"{done}/answers")
+    return _published(spark, "scans", {"answers": scans.answers(), "findings": scans.findings(), "quarantine": scans.quarantine()}, "answers")
 
 
 def audit_release(spark, folder):
     """Publish the tables of all three engines as one release, and count what is in it."""
     rows = release.audit_tables(_audits(spark, folder))
-    return release.contents(spark, _release(spark, "audits", rows), list(rows))
+    releases = release.Releases(spark, session.work_dir(spark, "audits"))
+    releases.publish(rows)
+    return release.contents(spark, releases.current(), list(rows))

@@ -9,14 +9,14 @@ import os
 import pytest
 
 from ledgerlint.functions.json import json_string, whole_json
-from ledgerlint.plans import function_risk, release
+from ledgerlint.plans import function_risk, latest, release
+from ledgerlint.plans.corpus import Corpus
 from ledgerlint.plans.dual_audit import DualAudit
 from ledgerlint.plans.projects import ProjectAudit
 from ledgerlint.plans.reports import Audits
 from ledgerlint.plans.scans import ScanAnswers
 from ledgerlint.sources import interfaces
 from tests.test_structure import POOL, SOURCES, made_corpus
-from ledgerlint.plans.corpus import Corpus
 
 # The body of 'a' lacks a bracket, so 'b' lies inside it; 'c' never closes.
 NESTED = """contract A {
@@ -147,3 +147,15 @@ def test_a_release_appears_whole_or_not_at_all(spark, tmp_path):
     second = releases.publish({"findings/line": one})
     assert releases.current() == second != first
     assert spark.read.parquet(f"{first}/findings/line").count() == 3
+
+
+def test_merging_batches_keeps_the_newest_version(spark, data_dir, tmp_path):
+    day = lambda n: dt.datetime(2025, 1, n)
+    rows = [(1, "p/x", "a.sol", "contract A {}", None, day(2)), (2, "p/x", "a.sol", POOL, None, day(1)), (3, "p/x", "b.sol", POOL, None, day(1))]
+    batch = lambda part: Corpus(spark.createDataFrame(part, SOURCES), *tables(spark, data_dir, "audit_patterns", "severity_weights"))
+    whole = latest.upsert(release.Releases(spark, f"{tmp_path}/whole"), batch(rows)).collect()
+    parts = release.Releases(spark, f"{tmp_path}/parts")
+    for part in (rows[:1], rows[1:], rows[1:]):  # the last batch arrives twice
+        found = latest.upsert(parts, batch(part)).collect()
+    assert sorted(found) == sorted(whole)
+    assert sorted((r.path, r.contract_id, r.versions) for r in found) == [("a.sol", 1, 2), ("b.sol", 3, 1)]
