@@ -12,8 +12,13 @@ from pyspark.sql import SparkSession
 
 #: Words a worker remembers at most; it then starts afresh. About 250 MB.
 WORDS_KEPT = 1_000_000
-#: Texts are encoded in lots of about this many characters.
-LOT_CHARS = 2_000_000
+#: Letters that a tokenizer prepares one by one, then ASCII marks. Beyond Latin-1 a letter may become a letter and
+#: a mark, which ends the piece, or join the letter before it.
+LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
+class OddSpaces(Exception):
+    """A text has white space other than single spaces and line feeds between its words."""
 
 
 class _Letters(dict):
@@ -28,23 +33,63 @@ class _Letters(dict):
         return self[code]
 
 
-def _stands_alone(word: str) -> bool:
-    """Whether a word is made of letters that a tokenizer prepares one by one, as one piece.
+class _Words(dict):
+    """The ids of each word that follows ``before`` (a space or nothing), found when first asked for.
 
-    That holds for ASCII and Latin-1. Beyond them a letter may become a letter
-    and a mark, which ends the piece, or join the letter before it.
+    A run of letters is one piece to the tokenizer, so it goes straight to the
+    merges, and the marks after it are another piece. All other words are
+    encoded whole.
     """
-    return word.isalpha() and (word.isascii() or max(word) <= "\xff")
+
+    def __init__(self, tokenizer, before: str):
+        super().__init__()
+        self.tokenizer, self.before = tokenizer, before
+        self.before_word = self._prepare("x")[:-1]
+        self.letters = _Letters(lambda word: self._prepare(word).removeprefix(self.before_word))
+        self.marks = {"": b""}
+
+    def _prepare(self, word: str) -> str:
+        """A word of letters as the tokenizer's merges see it."""
+        text = self.before + word
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        (piece, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return piece
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = LETTERS_AND_MARKS.fullmatch(word)
+        if not plain:
+            if not word or word[0].isspace() or word[-1].isspace():
+                raise OddSpaces
+            ids = self._whole(self.before + word)
+        else:
+            letters, marks = plain.groups()
+            if marks:
+                ids = self.marks.get(marks)
+                if ids is None:
+                    ids = self._whole(marks)
+                    if len(marks) < 4:  # few enough to keep them all
+                        self.marks[marks] = ids
+                ids = self[letters] + ids
+            else:
+                merged = self.tokenizer.model.tokenize(self.before_word + letters.translate(self.letters))
+                ids = array("I", [t.id for t in merged]).tobytes()
+        self[word] = ids
+        return ids
 
 
 class WordEncoder:
     """Encodes texts word by word with a ``tokenizers`` model, each distinct word once.
 
-    Right for tokenizers that never join a word with the space after it, which
-    holds for byte-level and word-end BPE. Words between single spaces are
-    looked up; a text with other runs of white space is cut before spaces that
-    follow a visible ASCII character, which no token spans either. The names
-    of special tokens in a text are ordinary text.
+    Right for tokenizers that never join a word with the white space after it
+    or the line feed before it, which holds for byte-level and word-end BPE.
+    Words between single spaces and line feeds are looked up; a text with other
+    runs of white space is cut before spaces that follow a visible ASCII
+    character, which no token spans either. The names of special tokens in a
+    text are ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -52,59 +97,37 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.after_space: dict[str, bytes] = {}
-        self.as_is: dict[str, bytes] = {}
+        self.after_space, self.at_start = _Words(self.tokenizer, " "), _Words(self.tokenizer, "")
+        self.pieces: dict[str, bytes] = {}
         self.cut = re.compile(r"(?<=[!-~])(?= )")
-        self.before_word = self._prepare("x")[:-1]
-        self.letters = _Letters(lambda word: self._prepare(word).removeprefix(self.before_word))
-        self.stops = {c: self._encoded([c])[0] for c in ".,;:!?"}
-
-    def _prepare(self, word: str) -> str:
-        """A word of letters after a space, as the tokenizer's merges see it."""
-        text = " " + word
-        if self.tokenizer.normalizer:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        (piece, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        return piece
+        self.line_feed, = self._encoded(["\n"])
 
     def _encoded(self, pieces: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Learn words that follow a space. Runs of Latin letters are one piece to the tokenizer, so they go straight to its merges."""
-        known, others, merge = self.after_space, [], self.tokenizer.model.tokenize
-        for word in words:
-            stop = self.stops.get(word[-1], b"")
-            letters = word[:-1] if stop else word
-            if not _stands_alone(letters):
-                others.append(word)
-                continue
-            ids = known.get(letters)
-            if ids is None:
-                ids = array("I", [t.id for t in merge(self.before_word + letters.translate(self.letters))]).tobytes()
-                known[letters] = ids
-            if stop:
-                known[word] = ids + stop
-        known.update(zip(others, self._encoded([" " + w for w in others])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.split(" ") for t in texts]
-        words = set().union(*(w[1:] for w in split))
-        unseen = [w for w in words if w not in self.after_space]
-        odd = {w for w in unseen if not w or w[0].isspace() or w[-1].isspace()}
-        cut = [self.cut.split(t) if not odd.isdisjoint(w[1:]) else None for t, w in zip(texts, split)]
-        pieces = set().union(*(c or w[:1] for c, w in zip(cut, split)))
-        if len(self.after_space) + len(unseen) > WORDS_KEPT:
-            self.after_space.clear()
-            unseen = words
-        if len(self.as_is) + len(pieces) > WORDS_KEPT:
-            self.as_is.clear()
-        self._learn_words([w for w in unseen if w not in odd])
-        new = [p for p in pieces if p not in self.as_is]
-        self.as_is.update(zip(new, self._encoded(new)))
-        rest, first = self.after_space.__getitem__, self.as_is.__getitem__
-        return [b"".join(map(first, c)) if c else first(w[0]) + b"".join(map(rest, w[1:])) for c, w in zip(cut, split)]
+    def _line(self, line: str) -> bytes:
+        first, *rest = line.split(" ")
+        ids = b"".join(map(self.after_space.__getitem__, rest))
+        return self.at_start[first] + ids if first else ids
+
+    def _by_pieces(self, text: str) -> bytes:
+        pieces = self.cut.split(text)
+        new = list({p for p in pieces if p not in self.pieces})
+        self.pieces.update(zip(new, self._encoded(new)))
+        return b"".join(map(self.pieces.__getitem__, pieces))
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        for memory in (self.after_space, self.at_start, self.pieces):
+            if len(memory) > WORDS_KEPT:
+                memory.clear()
+        # Line feeds are tokens of their own unless two meet more white space or the end.
+        if "\n\n\n" in text or "\n\n " in text or text.endswith("\n\n"):
+            return self._by_pieces(text)
+        try:
+            return self.line_feed.join(map(self._line, text.split("\n")))
+        except OddSpaces:
+            return self._by_pieces(text)
 
 
 @lru_cache(maxsize=2)
@@ -114,15 +137,9 @@ def _encoder(definition: str) -> WordEncoder:
 
 def token_lots(texts: pa.Array, definition: str):
     """The ids of each text of an Arrow array, in order; null counts as empty."""
-    encoder, lot, chars = _encoder(definition), [], 0
+    encoder = _encoder(definition)
     for text in texts:
-        text = text.as_py() or ""
-        lot.append(text)
-        chars += len(text)
-        if chars >= LOT_CHARS:
-            yield from encoder.encode(lot)
-            lot, chars = [], 0
-    yield from encoder.encode(lot)
+        yield encoder.encode(text.as_py() or "")
 
 
 def tokenizer_definition(spark: SparkSession, path: str):

@@ -15,6 +15,8 @@ from ledgerlint.llm.tokens import WordEncoder
 ODD = ["", " ", "  ", "a ", " a  b", "a\n \nb", "\n\n a b", "İstanbul ΑΣ ΑΣ.", "don't it's 12,5 a1 ²x", "tab\t tab", "a <|endoftext|>b", "日本語 テスト。",
        "ß ẞ, ﬁ ǅ", "a\x1cb \x1c c", "\u0301a b\u0301 \u0301", "end. . ... ?! hi?! ", "a\x85b \x85 c\xa0 d", "नमस्ते, x",
        "in \u0130stanbul", "\u092f\u0939 \u0938\u095c\u0915.", "a \u1112\u1161\u11ab\u1100\u116e\u11a8 b", "ΑΣ ΟΔΟΣ Москва café",
+       "a.\nB", "a\n\nb", "a\n\n b", "a\n\n\nb c", "\na", "\n\na", "a\n", "a\n\n", "\n", "\n\n", "a\n b", "a \nb", "a\n  b", "a\t\nb", "a\n\tb", "a\r\nb\r\n",
+       "\u03a3\n\u03a3 A.\u03a3", "a\n\u0301b", "x_y_ z__ w'' v's's u'S. \n\u0130b", "caf\u00e9!? \u00aa\u00b5\u00ba. (a) a-b",
        " ".join(f"x{chr(c)}y {chr(c)}" for c in range(0x80, 0x250))]
 
 
@@ -34,8 +36,7 @@ def test_word_by_word_encoding_equals_whole_texts(name, spark, data_dir):
     with open(_path(name), encoding="utf-8") as f:
         encoder = WordEncoder(f.read())
     expected = [ids[:-1].tobytes() for ids in _ids(name, texts, 0)]
-    assert encoder.encode(texts) == expected
-    assert [encoder.encode([t])[0] for t in texts] == expected
+    assert [encoder.encode(t) for t in texts] == expected
 
 
 def test_token_planes_round_trip(spark, tmp_path):
