@@ -17,7 +17,7 @@ from ledgerlint.llm.shared import ScratchTables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
+    """Leave out documents that are more likely toxic than not; null and empty texts are judged like others."""
     scored = queries.toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.where("toxicity < 0.5").select(docs.columns)
 
@@ -29,14 +29,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    groups = simhash.near_groups(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
-    others = groups.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the least id of each group of near duplicates.
+
+    Rows with the same id and text are one document, which stays or goes as a
+    whole; rows that share only their id are judged apart. A null id is the
+    least. All texts without words form one group.
+    """
+    document = F.struct("doc_id", F.xxhash64("text").alias("body")).alias("document")
+    groups = simhash.near_groups(docs.select(document, "text"), queries.SHINGLE_WORDS, queries.MAX_BITS, id_column="document")
+    others = groups.where("id <> component_id").select("id")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), document)
+    return rows.join(others, F.col("document") == F.col("id"), "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that share a passage with a benchmark item."""
+    """Leave out documents that share a passage with a benchmark item; null and empty texts share none."""
     found = benchmark_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), queries.WINDOW_WORDS)
     return found.where("n_hit = 0").select(docs.columns)
 
