@@ -11,6 +11,8 @@ from ledgerlint.session import ensure_checkpoint_dir
 
 #: A set of slots holds at most this many integers (16 MB once broadcast), however large the data.
 SLOTS = 1 << 20
+#: Texts that a worker holds as Python objects, results included, at a time.
+TEXTS_AT_ONCE = 1000
 #: A hot key's rows are dealt to this many tasks.
 SPREAD = 64
 
@@ -110,8 +112,8 @@ def map_texts(docs: DataFrame, text_column: str, results: str, start, carry: lis
     def run(batches):
         compute = start()
         for batch in batches:
-            if batch.num_rows:
-                columns = [*batch.columns[:-1], *compute(batch.columns[-1])]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                lot = batch.slice(first, TEXTS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*lot.columns[:-1], *compute(lot.columns[-1])], names=schema.names)
 
     return source.mapInArrow(run, schema)
