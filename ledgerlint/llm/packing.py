@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlint.llm.shared import checkpointed, map_texts
-from ledgerlint.llm.tokens import token_lots, tokenizer_definition
+from ledgerlint.llm.tokens import WORDS_KEPT, token_lots, tokenizer_definition
 
 #: Pieces packed together. More would save at most one sequence for each lot.
 LOT_PIECES = 100_000
@@ -81,11 +81,12 @@ def best_fit(lengths: list[int], limits: Limits) -> tuple[list[int], list[int]]:
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int, text_column: str = "text",
-               carry: list[str] | None = None) -> DataFrame:
+               carry: list[str] | None = None, words_kept: int = WORDS_KEPT) -> DataFrame:
     """Documents as token pieces of at most ``length``: ``piece``, ``start`` and ``ids`` beside the carried columns.
 
     ``end_id`` ends each document; a null text is empty. Only longer documents
-    are cut, and all their pieces but the first are full.
+    are cut, and all their pieces but the first are full. ``words_kept`` bounds
+    the words that a worker remembers: fewer take less memory and more time.
     """
     definition = tokenizer_definition(docs.sparkSession, tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
@@ -93,7 +94,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int, t
     def start():
         def pieces(texts):
             out = []
-            for ids in token_lots(texts, definition.value):
+            for ids in token_lots(texts, definition.value, words_kept):
                 ids += end
                 first = (len(ids) // 4 - 1) % length + 1
                 cuts = [0, *range(4 * first, len(ids) + 1, 4 * length)]

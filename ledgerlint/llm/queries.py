@@ -15,6 +15,7 @@ from ledgerlint.llm.hard_negatives import mine_hard_negatives
 from ledgerlint.llm.labelled_pages import labelled_pages
 from ledgerlint.llm.main_text import MainTextModel, extract_main_text, fit_main_text
 from ledgerlint.llm.shared import checkpointed, new_folder
+from ledgerlint.llm.tokens import WORDS_KEPT
 
 #: Which of a group of equal texts stays, and the digest of each text (DuckDB).
 EXACT_GROUPS_SQL = """
@@ -26,6 +27,8 @@ window same as (partition by coalesce(text, ''))
 
 SEQUENCE_TOKENS = 1024
 WINDOW_WORDS = 10
+#: Words a worker remembers when packing follows other stages, whose models and indexes it may still hold.
+WORDS_BESIDE_OTHERS = 100_000
 SHINGLE_WORDS, MAX_BITS = 4, 4
 #: Host, path and verdict of each rule.
 URL_RULES = [
@@ -66,9 +69,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def _measured_pieces(docs: DataFrame) -> DataFrame:
+def _measured_pieces(docs: DataFrame, words_kept: int = WORDS_KEPT) -> DataFrame:
     """Documents cut into token pieces for sequences of ``SEQUENCE_TOKENS``, with the length of each."""
-    pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, length=SEQUENCE_TOKENS, carry=["doc_id"])
+    pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, length=SEQUENCE_TOKENS, carry=["doc_id"],
+                                words_kept=words_kept)
     return pieces.select("doc_id", F.col("piece").cast("int").alias("piece"), "start",
                          (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
 
@@ -78,7 +82,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
     Only the lengths are packed, so that no task holds the tokens of a whole lot.
     """
-    pieces = checkpointed(_measured_pieces(docs).withColumn("row", F.monotonically_increasing_id()))
+    pieces = checkpointed(_measured_pieces(docs, WORDS_BESIDE_OTHERS).withColumn("row", F.monotonically_increasing_id()))
     places = packing.pack(pieces.select("row", "length"), packing.Limits(SEQUENCE_TOKENS))
     return pieces.join(places.drop("length"), "row").drop("row")
 

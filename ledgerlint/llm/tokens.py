@@ -92,13 +92,14 @@ class WordEncoder:
     text are ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, words_kept: int = WORDS_KEPT):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.after_space, self.at_start = _Words(self.tokenizer, " "), _Words(self.tokenizer, "")
         self.pieces: dict[str, bytes] = {}
+        self.words_kept = words_kept
         self.cut = re.compile(r"(?<=[!-~])(?= )")
         self.line_feed, = self._encoded(["\n"])
 
@@ -119,7 +120,7 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         for memory in (self.after_space, self.at_start, self.pieces):
-            if len(memory) > WORDS_KEPT:
+            if len(memory) > self.words_kept:
                 memory.clear()
         # Line feeds are tokens of their own unless two meet more white space or the end.
         if "\n\n\n" in text or "\n\n " in text or text.endswith("\n\n"):
@@ -131,13 +132,16 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+def _encoder(definition: str, words_kept: int) -> WordEncoder:
+    return WordEncoder(definition, words_kept)
 
 
-def token_lots(texts: pa.Array, definition: str):
-    """The ids of each text of an Arrow array, in order; null counts as empty."""
-    encoder = _encoder(definition)
+def token_lots(texts: pa.Array, definition: str, words_kept: int = WORDS_KEPT):
+    """The ids of each text of an Arrow array, in order; null counts as empty.
+
+    A worker keeps the encoder, and up to ``words_kept`` words with it, for later tasks.
+    """
+    encoder = _encoder(definition, words_kept)
     for text in texts:
         yield encoder.encode(text.as_py() or "")
 

@@ -39,6 +39,15 @@ def test_word_by_word_encoding_equals_whole_texts(name, spark, data_dir):
     assert [encoder.encode(t) for t in texts] == expected
 
 
+def test_encoder_forgets_words_beyond_its_bound():
+    texts = [" ".join(f"w{chr(97 + k % 26)}{chr(97 + k // 26)}x" for k in range(n, n + 40)) for n in range(0, 600, 40)]
+    with open(_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read(), words_kept=50)
+    for text, ids in zip(texts, _ids("byte_bpe_50k.json", texts, 0)):
+        assert encoder.encode(text) == ids[:-1].tobytes()
+        assert len(encoder.after_space) <= 50 + 2 * 40
+
+
 def test_token_planes_round_trip(spark, tmp_path):
     docs = [(k, t) for k, t in enumerate([*ODD, None, "long word " * BLOCK_IDS])] + [(3, "twice")]
     files = write_token_planes(spark.createDataFrame(docs, "doc_id long, text string").repartition(5), f"file://{tmp_path}/planes", _path("word_bpe_49k.json"), 1)
