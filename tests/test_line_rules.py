@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlint.operators import line_rules
+from ledgerlint.operators import line_rules, lines
 
 CALL = 'a.call{value: 1}("");'
 TEXTS = {
@@ -30,6 +30,13 @@ def test_findings(texts):
         assert {(r.pattern_id, r.line) for r in rows if r.contract_id == k} == expected, name
 
 
+def test_look_ahead_agrees_with_sorted_lines(texts):
+    both = texts.selectExpr("contract_id", "code", "code as clean")
+    plain = line_rules.windowed(line_rules.relevant(lines.classify(lines.explode_lines(both)))).where("call_with_value").collect()
+    hits = {(r.engine, r.contract_id, r.line) for r in line_rules.call_hits(texts).where("rule_no = 2").collect()}
+    assert hits == {(e, r.contract_id, r.line_no) for r in plain for e, found in (("line", r.update_v1_ahead), ("dual", r.update_v2_ahead)) if found}
+
+
 def test_only_loops_sort_lines(texts):
     """The other rules need no window, which would sort every line of the corpus."""
     def plan(df):
