@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerlint.operators import line_rules, lines
@@ -14,6 +16,9 @@ TEXTS = {
     "an excluded word stands only for its own line": (f"{CALL}\nreturn a = b;\nn = 1;", {("external_call_before_update", 1)}),
     "every update has an excluded word": (f"{CALL}\nreturn a = b;\n  bool c = d;", {("raw_call", 1)}),
     "call in a loop and after it": ("for (;;) {\na.send(1);\n}\na.send(2);", {("send_transfer", 2), ("loop_external", 2), ("send_transfer", 4)}),
+    "call after a loop without calls": ("for (;;) {\nx;\n}\na.send(1);", {("send_transfer", 4)}),
+    "second of two loops calls": ("while (a) {\nfor (;;) {\na.send(1);\n}\na.send(2);\n}", {
+        ("send_transfer", 3), ("loop_external", 3), ("send_transfer", 5)}),
     "fallback head on two lines": ("receive()\nexternal {\nif (a) {}", set()),
     "fallback with logic": ("x\nfallback () external {\nif (a) {}", {("fallback_logic", 2)}),
 }
@@ -44,3 +49,11 @@ def test_only_loops_sort_lines(texts):
 
     assert "Window" in plan(line_rules.loop_hits(texts))
     assert "Window" not in plan(line_rules.text_hits(texts).unionByName(line_rules.call_hits(texts)))
+
+
+def test_no_row_carries_its_whole_text(texts):
+    """Lines leave their text with the few lines they need; a copy of all of them for each would take most of the time."""
+    for hits in (line_rules.call_hits(texts), line_rules.loop_hits(texts)):
+        plan = hits._jdf.queryExecution().executedPlan().toString()
+        carried = re.findall(r"Generate .*\), \[([^\]]*)\], (?:false|true), \[", plan)
+        assert carried and not any("lines#" in columns for columns in carried)
